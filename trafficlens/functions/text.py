@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # space, ...), derived from the rule rather than listed by hand.
 UNICODE_WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
+# The same characters as a regular-expression class for SQL engines (\x{..} escapes).
+SQL_WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in UNICODE_WHITESPACE) + "]"
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.links import link_targets
+from trafficlens.functions.text import SQL_WHITESPACE_CLASS
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -87,3 +88,121 @@ def external_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     per_page = outside.groupBy("target", "page_id").agg(F.count(F.lit(1)).alias("n"))
     return per_page.groupBy("target").agg(
         F.sum("n").cast("long").alias("link_count"), F.count(F.lit(1)).alias("source_pages"))
+
+
+# ---------------------------------------------------------------- SQL statements of the graph
+# DuckDB SQL over a table named ``web_pages``.  The link pattern spells out
+# Python's white space set, which RE2's \s does not cover.
+
+_HREF_SQL = ("(?i)href" + SQL_WHITESPACE_CLASS + "*=" + SQL_WHITESPACE_CLASS + "*[\"']?([^\"'>"
+             + SQL_WHITESPACE_CLASS[1:-1] + "]+)")
+
+EXTRACT_LINKS_SQL = f"""
+WITH m AS (SELECT page_id, regexp_extract_all(coalesce(html, ''), '{_HREF_SQL.replace("'", "''")}', 1) AS vals
+           FROM web_pages),
+t AS (SELECT page_id, [try_cast(split_part(v, '.', 1) AS BIGINT) FOR v IN vals
+                       IF regexp_full_match(split_part(v, '.', 1), '[+-]?[0-9]+')
+                          AND try_cast(split_part(v, '.', 1) AS BIGINT) IS NOT NULL] AS targets
+      FROM m)
+SELECT page_id, CAST(generate_subscripts(targets, 1) AS INTEGER) AS position, unnest(targets) AS target FROM t
+"""
+
+BUILD_EDGES_SQL = f"""
+SELECT l.page_id AS src, l.target AS dst FROM ({EXTRACT_LINKS_SQL}) l
+WHERE l.target IN (SELECT page_id FROM web_pages)
+"""
+
+EDGE_WEIGHTS_SQL = f"SELECT src, dst, count(*) AS weight FROM ({BUILD_EDGES_SQL}) GROUP BY src, dst"
+
+DEGREES_SQL = f"""
+WITH e AS ({BUILD_EDGES_SQL})
+SELECT p.page_id,
+       (SELECT count(*) FROM e WHERE e.src = p.page_id) AS out_degree,
+       (SELECT count(*) FROM e WHERE e.dst = p.page_id) AS in_degree
+FROM web_pages p
+"""
+
+BACKLINKS_SQL = f"""
+WITH e AS ({BUILD_EDGES_SQL})
+SELECT p.page_id, coalesce((SELECT list_sort(list(e.src)) FROM e WHERE e.dst = p.page_id), []) AS sources
+FROM web_pages p
+"""
+
+DANGLING_PAGES_SQL = f"SELECT page_id, in_degree FROM ({DEGREES_SQL}) WHERE out_degree = 0"
+
+EXTERNAL_LINKS_SQL = f"""
+SELECT target, count(*) AS link_count, count(DISTINCT page_id) AS source_pages
+FROM ({EXTRACT_LINKS_SQL}) WHERE target NOT IN (SELECT page_id FROM web_pages) GROUP BY target
+"""
+
+_DEGREE_VALUES_SQL = f"""
+SELECT 'out' AS direction, out_degree AS degree FROM ({DEGREES_SQL})
+UNION ALL SELECT 'in', in_degree FROM ({DEGREES_SQL})
+"""
+
+DEGREE_SUMMARY_SQL = f"""
+WITH v AS ({_DEGREE_VALUES_SQL}), d(direction) AS (VALUES ('out'), ('in'))
+SELECT d.direction, coalesce(avg(v.degree), 0.0) AS mean_degree, coalesce(median(v.degree), 0.0) AS median_degree,
+       coalesce(max(v.degree), 0) AS max_degree, coalesce(min(v.degree), 0) AS min_degree
+FROM d LEFT JOIN v ON v.direction = d.direction GROUP BY d.direction
+"""
+
+DEGREE_QUINTILES_SQL = f"""
+WITH v AS (SELECT direction, degree, row_number() OVER (PARTITION BY direction ORDER BY degree) AS pos,
+                  count(*) OVER (PARTITION BY direction) AS n FROM ({_DEGREE_VALUES_SQL})),
+q AS (SELECT DISTINCT direction, n, i FROM v, range(1, 5) r(i)),
+j AS (SELECT direction, n, i, least(greatest(i * (n + 1) // 5, 1), greatest(n - 1, 1)) AS j FROM q)
+SELECT j.direction, CAST(j.i AS INTEGER) AS quintile,
+       (lo.degree * (5 - (j.i * (j.n + 1) - 5 * j.j)) + hi.degree * (j.i * (j.n + 1) - 5 * j.j)) / 5.0 AS cut
+FROM j JOIN v lo ON lo.direction = j.direction AND lo.pos = j.j
+       JOIN v hi ON hi.direction = j.direction AND hi.pos = least(j.j + 1, j.n)
+"""
+
+# Power iteration unrolled to 100 steps; the stopping rules then pick the iterate.
+PAGERANK_ITERATES_SQL = f"""
+WITH RECURSIVE
+v AS (SELECT page_id AS id FROM web_pages),
+n AS (SELECT count(*) AS n FROM v),
+w AS (SELECT src, dst, count(*) / sum(count(*)) OVER (PARTITION BY src) AS coef
+      FROM ({BUILD_EDGES_SQL}) GROUP BY src, dst),
+it(step, id, rank) AS (
+  SELECT 0, id, 1.0 / n FROM v, n
+  UNION ALL
+  SELECT it.step + 1, v.id,
+         0.15 / (SELECT n FROM n) + 0.85 * coalesce((SELECT sum(p.rank * w.coef) FROM it p JOIN w ON w.src = p.id
+                                                       WHERE w.dst = v.id AND p.step = it.step), 0)
+  FROM (SELECT DISTINCT step FROM it WHERE step < 100) it, v)
+SELECT * FROM it
+"""
+
+PAGERANK_TRACE_SQL = f"""
+WITH i AS ({PAGERANK_ITERATES_SQL}),
+s AS (SELECT step, sum(rank) AS total_mass FROM i GROUP BY step),
+l AS (SELECT a.step, sum(abs(a.rank - b.rank)) AS l1_change FROM i a JOIN i b ON a.id = b.id AND b.step = a.step - 1
+      GROUP BY a.step),
+t AS (SELECT s.step, s.total_mass, abs(s.total_mass - p.total_mass) / p.total_mass AS mass_change, l.l1_change
+      FROM s JOIN s p ON p.step = s.step - 1 JOIN l ON l.step = s.step),
+stop AS (SELECT coalesce(min(step) FILTER (WHERE mass_change <= 0.005), 100) AS k FROM t)
+SELECT CAST(step AS INTEGER) AS step, total_mass, mass_change, l1_change FROM t, stop WHERE step <= stop.k
+"""
+
+PAGERANK_SQL = f"""
+WITH i AS ({PAGERANK_ITERATES_SQL}),
+s AS (SELECT step, sum(rank) AS total_mass FROM i GROUP BY step),
+t AS (SELECT s.step, abs(s.total_mass - p.total_mass) / p.total_mass AS mass_change FROM s JOIN s p ON p.step = s.step - 1),
+stop AS (SELECT coalesce(min(step) FILTER (WHERE mass_change <= 0.005) - 1, 100) AS k FROM t)
+SELECT id AS page_id, rank FROM i, stop WHERE i.step = stop.k
+"""
+
+PAGERANK_L1_SQL = f"""
+WITH i AS ({PAGERANK_ITERATES_SQL}),
+l AS (SELECT a.step, sum(abs(a.rank - b.rank)) AS l1 FROM i a JOIN i b ON a.id = b.id AND b.step = a.step - 1
+      GROUP BY a.step),
+stop AS (SELECT coalesce(min(step) FILTER (WHERE l1 <= 0.005), 100) AS k FROM l)
+SELECT id AS page_id, rank FROM i, stop WHERE i.step = stop.k
+"""
+
+TOP_PAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 9) DESC, page_id) AS INTEGER) AS place, page_id, rank
+FROM ({PAGERANK_SQL}) ORDER BY round(rank, 9) DESC, page_id LIMIT 5
+"""

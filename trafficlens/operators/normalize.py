@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.functions.text import parse_ascii_int
+from trafficlens.functions.text import SQL_WHITESPACE_CLASS, parse_ascii_int
 
 FACT_COLUMNS = ["id", "client_ip", "gender", "age", "income", "is_banned", "time_of_day",
                 "requested_file", "request_time"]
@@ -79,3 +79,45 @@ def training_set(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     return facts.join(dimension.select("client_ip", "country"), "client_ip", "inner").select(
         "id", "client_ip", "country", "gender", "age", "income", "is_banned", "time_of_day",
         "requested_file", "request_time")
+
+
+# ---------------------------------------------------------------- SQL statements of the loads
+# DuckDB SQL over tables named ``logged_requests`` and ``known_ips``.
+
+_WS_CLASS = SQL_WHITESPACE_CLASS
+
+IP_COUNTRY_CONFLICTS_SQL = """
+SELECT client_ip, count(DISTINCT country) AS country_count, list_sort(list(DISTINCT country)) AS countries,
+       arg_min(country, id) AS first_country
+FROM logged_requests WHERE client_ip IS NOT NULL AND country IS NOT NULL
+GROUP BY client_ip HAVING count(DISTINCT country) >= 2
+"""
+
+LOAD_IP_ADDRESSES_SQL = """
+WITH firsts AS (
+  SELECT coalesce(client_ip, '') AS client_ip, arg_min(coalesce(country, ''), id) AS country
+  FROM logged_requests GROUP BY 1)
+SELECT client_ip, country FROM known_ips
+UNION ALL
+SELECT f.client_ip, f.country FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM known_ips k WHERE k.client_ip = f.client_ip)
+"""
+
+LOAD_REQUESTS_SQL = f"""
+WITH dim AS ({LOAD_IP_ADDRESSES_SQL}),
+t AS (SELECT *, regexp_replace(age_group, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS age_text FROM logged_requests)
+SELECT id, coalesce(client_ip, '') AS client_ip, coalesce(gender, '') AS gender,
+       CASE WHEN regexp_full_match(age_text, '[+-]?[0-9]+') THEN try_cast(age_text AS INTEGER) END AS age,
+       coalesce(income_group, '') AS income, is_banned, time_of_day, requested_file, request_time
+FROM t WHERE coalesce(client_ip, '') IN (SELECT client_ip FROM dim)
+"""
+
+TRAINING_SET_SQL = f"""
+WITH dim AS ({LOAD_IP_ADDRESSES_SQL}), facts AS ({LOAD_REQUESTS_SQL})
+SELECT f.id, f.client_ip, d.country, f.gender, f.age, f.income, f.is_banned, f.time_of_day,
+       f.requested_file, f.request_time
+FROM facts f JOIN dim d ON f.client_ip = d.client_ip
+"""
+
+# The whole migration job returns the fact table; rows equal the fact load.
+LOG_NORMALIZATION_SQL = LOAD_REQUESTS_SQL

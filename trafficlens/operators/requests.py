@@ -25,6 +25,7 @@ from trafficlens.functions.requests import (
     requested_file,
     time_of_day,
 )
+from trafficlens.functions.text import SQL_WHITESPACE_CLASS as _WS
 from trafficlens.functions.text import header_value
 
 LOG_COLUMNS = [
@@ -165,3 +166,95 @@ def forbidden_events(classified: DataFrame) -> DataFrame:
     events = classified.where(F.col("status_code") == 400).select("id", *fields)
     return events.withColumn(
         "payload", F.to_json(F.struct("country", "path", "object_name", "timestamp")))
+
+
+# ---------------------------------------------------------------- SQL statements of the request job
+# DuckDB SQL over tables named ``http_requests`` and ``site_objects``.
+
+def _sql_trim(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_header(name: str) -> str:
+    first = f"list_filter(headers, lambda h: lower(h.name) = '{name.lower()}')[1].value"
+    return _sql_trim(f"coalesce({first}, '')")
+
+
+_DENYLIST_SQL = ", ".join(f"'{c}'" for c in DENYLIST)
+_TIME_PATTERN = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
+
+REQUEST_METADATA_SQL = f"""
+WITH raw AS (SELECT DISTINCT id, received_at, method, path, headers, storage_error FROM http_requests),
+h AS (
+  SELECT id, received_at, method, path, storage_error,
+         {_sql_header('X-country')} AS country, {_sql_header('X-client-IP')} AS client_ip,
+         {_sql_header('X-gender')} AS gender, {_sql_header('X-age')} AS age_group,
+         {_sql_header('X-income')} AS income_group, {_sql_header('X-time')} AS x_time,
+         regexp_replace({_sql_trim("split_part(coalesce(path, ''), '?', 1)")}, '^/+', '') AS name
+  FROM raw),
+m AS (
+  SELECT *,
+         coalesce(CASE WHEN regexp_full_match(x_time, '{_TIME_PATTERN}')
+                       THEN try_strptime(x_time, '%Y-%m-%d %H:%M:%S') END, received_at) AS request_time,
+         CASE WHEN name = '' THEN '(root)' ELSE name END AS requested_file,
+         (name = '' OR contains(name, '..')) AS invalid_name,
+         coalesce(lower(country) IN ({_DENYLIST_SQL}), false) AS is_banned
+  FROM h)
+SELECT *, CASE WHEN hour(request_time) >= 5 AND hour(request_time) < 12 THEN 'morning'
+               WHEN hour(request_time) >= 12 AND hour(request_time) < 17 THEN 'afternoon'
+               WHEN hour(request_time) >= 17 AND hour(request_time) < 21 THEN 'evening'
+               ELSE 'night' END AS time_of_day
+FROM m
+"""
+
+CLASSIFIED_REQUESTS_SQL = f"""
+WITH meta AS ({REQUEST_METADATA_SQL}),
+r AS (SELECT meta.*, o.object_name IS NOT NULL AS found, o.length AS object_length
+      FROM meta LEFT JOIN site_objects o ON NOT meta.invalid_name AND o.object_name = meta.requested_file)
+SELECT *, CAST(CASE WHEN method <> 'GET' THEN 501 WHEN is_banned THEN 400 WHEN invalid_name THEN 404
+                    WHEN storage_error IS NOT NULL THEN 500 WHEN NOT found THEN 404 ELSE 200 END AS INTEGER)
+          AS status_code
+FROM r
+"""
+
+ENRICH_REQUESTS_SQL = (f"SELECT {', '.join(METADATA_COLUMNS)} FROM ({REQUEST_METADATA_SQL})")
+NORMALIZE_PATHS_SQL = f"SELECT id, requested_file, invalid_name FROM ({REQUEST_METADATA_SQL})"
+PARSE_REQUEST_TIMES_SQL = f"SELECT id, request_time FROM ({REQUEST_METADATA_SQL})"
+BUCKET_TIME_OF_DAY_SQL = f"SELECT id, time_of_day FROM ({REQUEST_METADATA_SQL})"
+FLAG_BANNED_SQL = f"SELECT id, country, is_banned FROM ({REQUEST_METADATA_SQL})"
+RESOLVE_OBJECTS_SQL = f"SELECT id, requested_file, found, object_length FROM ({CLASSIFIED_REQUESTS_SQL})"
+CLASSIFY_REQUESTS_SQL = f"""
+SELECT id, status_code,
+       CASE status_code WHEN 200 THEN 'OK' WHEN 400 THEN 'Bad Request' WHEN 404 THEN 'Not Found'
+                        WHEN 500 THEN 'Internal Server Error' WHEN 501 THEN 'Not Implemented' END AS status_text,
+       CASE WHEN status_code = 200 THEN 'text/html' ELSE 'text/plain' END AS content_type
+FROM ({CLASSIFIED_REQUESTS_SQL})
+"""
+REQUEST_LOG_SQL = f"SELECT {', '.join(LOG_COLUMNS)} FROM ({CLASSIFIED_REQUESTS_SQL})"
+ERROR_LOGS_SQL = (f"SELECT id, request_time, requested_file, status_code AS error_code "
+                  f"FROM ({CLASSIFIED_REQUESTS_SQL}) WHERE status_code <> 200")
+SEVERITY_LOGS_SQL = f"""
+SELECT id, status_code,
+       CASE status_code WHEN 501 THEN 'WARNING' WHEN 400 THEN 'CRITICAL' WHEN 404 THEN 'WARNING'
+                        WHEN 500 THEN 'ERROR' END AS severity,
+       CASE status_code WHEN 501 THEN 'Request method not implemented: ' || method
+                        WHEN 400 THEN 'Forbidden request from restricted country'
+                        WHEN 404 THEN 'File not found' WHEN 500 THEN storage_error END AS message,
+       country, requested_file
+FROM ({CLASSIFIED_REQUESTS_SQL}) WHERE status_code <> 200
+"""
+FORBIDDEN_EVENT_FIELDS_SQL = f"""
+SELECT id, lower(country) AS country, {_sql_trim("split_part(coalesce(path, ''), '?', 1)")} AS path,
+       requested_file AS object_name, strftime(received_at, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS timestamp
+FROM ({CLASSIFIED_REQUESTS_SQL}) WHERE status_code = 400
+"""
+REQUEST_STATUS_COUNTS_SQL = (f"SELECT status_code, count(*) AS request_count FROM ({CLASSIFIED_REQUESTS_SQL}) "
+                             f"GROUP BY status_code")
+
+FORBIDDEN_EVENTS_SQL = f"""
+SELECT id, country, path, object_name, timestamp,
+       CAST(to_json({{'country': country, 'path': path, 'object_name': object_name, 'timestamp': timestamp}})
+            AS VARCHAR) AS payload
+FROM ({FORBIDDEN_EVENT_FIELDS_SQL})
+"""
+FORBIDDEN_ALERT_MESSAGES_SQL = f"SELECT country, path, object_name, timestamp FROM ({FORBIDDEN_EVENT_FIELDS_SQL})"

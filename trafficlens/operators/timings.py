@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.operators.requests import CLASSIFIED_REQUESTS_SQL
 from trafficlens.operators.stats import running_sums
 from trafficlens.schemas import STAGES
 
@@ -75,3 +76,38 @@ def approx_stage_quantiles(timings: DataFrame, quantiles: tuple[float, ...] = (0
     per_stage = agg.select(rows.alias("r")).select("r.stage", "r.v").where(F.col("v").isNotNull())
     return per_stage.select("stage", F.posexplode("v").alias("i", "seconds")).select(
         "stage", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("quantile"), "seconds")
+
+
+# ---------------------------------------------------------------- SQL statements of the summaries
+# DuckDB SQL over a table named ``stage_timings``.
+
+def _unpivot_sql(source: str, keys: str, count: str, prefix: str) -> str:
+    parts = [f"SELECT {keys}'{stage}' AS stage, {count} AS request_count, {prefix}{col} AS total_seconds, "
+             f"{prefix}{col} / {count} AS mean_seconds FROM {source}" for stage, col in STAGES]
+    return " UNION ALL ".join(parts)
+
+
+_TOTALS = ", ".join(f"coalesce(sum({col}), 0.0) AS t_{col}" for _, col in STAGES)
+
+TIMING_SUMMARY_SQL = (f"WITH a AS (SELECT count(*) AS n, {_TOTALS} FROM stage_timings HAVING count(*) > 0) "
+                      + _unpivot_sql("a", "", "n", "t_"))
+
+TIMING_CHECKPOINTS_SQL = (
+    "WITH b AS (SELECT (seq - 1) // 1000 AS block, max(seq) AS requests_seen, "
+    + ", ".join(f"coalesce(sum({col}), 0.0) AS {col}" for _, col in STAGES)
+    + " FROM stage_timings GROUP BY 1), c AS (SELECT requests_seen, "
+    + ", ".join(f"sum({col}) OVER (ORDER BY block) AS c_{col}" for _, col in STAGES)
+    + " FROM b) "
+    + " UNION ALL ".join(f"SELECT requests_seen, '{stage}' AS stage, c_{col} AS total_seconds, "
+                         f"c_{col} / requests_seen AS mean_seconds FROM c" for stage, col in STAGES))
+
+
+def timing_by_status_sql(classified_sql: str) -> str:
+    """SQL of :func:`timing_by_status` given SQL of the classified requests (``id, status_code``)."""
+    return (f"WITH s AS (SELECT id, status_code FROM ({classified_sql})), "
+            f"j AS (SELECT t.*, s.status_code FROM stage_timings t LEFT JOIN s ON s.id = t.request_id), "
+            f"a AS (SELECT status_code, count(*) AS n, {_TOTALS} FROM j GROUP BY status_code) "
+            + _unpivot_sql("a", "status_code, ", "n", "t_"))
+
+
+TIMING_BY_STATUS_SQL = timing_by_status_sql(CLASSIFIED_REQUESTS_SQL)
