@@ -41,10 +41,14 @@ def invalid_name(path: Column) -> Column:
 
 
 def parse_client_time(value: Column) -> Column:
-    """Wall time written as 'yyyy-M-d H:m:s' naming a real date and time, else null."""
-    part = [F.regexp_extract(value, _CLIENT_TIME, i).try_cast("int") for i in range(1, 7)]
+    """Wall time written as 'yyyy-M-d H:m:s' naming a real date and time, else null.
+
+    The pattern is checked once; the six numbers then come from one split.
+    """
+    part = F.split(value, "[- :]")
+    num = [F.try_element_at(part, F.lit(i)).try_cast("int") for i in range(1, 7)]
     stamp = F.try_make_timestamp_ntz(
-        years=part[0], months=part[1], days=part[2], hours=part[3], mins=part[4], secs=part[5].cast("decimal(8,6)")
+        years=num[0], months=num[1], days=num[2], hours=num[3], mins=num[4], secs=num[5].cast("decimal(8,6)")
     )
     return F.when(value.rlike(_CLIENT_TIME), stamp)
 

@@ -34,17 +34,29 @@ def ascii_lower(col: Column) -> Column:
     return F.translate(col, _UPPER, _LOWER)
 
 
-def header_value(headers: Column | str, name: str) -> Column:
-    """Value of the first header whose name equals ``name`` ignoring ASCII case.
+def header_names(headers: Column | str) -> Column:
+    """The header names lower-cased in ASCII, in list order (computed once per row)."""
+    headers = F.col(headers) if isinstance(headers, str) else headers
+    return F.transform(headers, lambda h: ascii_lower(h["name"]))
+
+
+def header_lookup(headers: Column | str, names: Column | str, name: str) -> Column:
+    """Value of the first header whose name equals ``name`` ignoring ASCII case, given
+    the array of lower-cased names from :func:`header_names`.
 
     Missing headers (and null values) give ``''``; the value is trimmed of
     Unicode white space and otherwise kept as sent.
     """
     headers = F.col(headers) if isinstance(headers, str) else headers
-    wanted = name.lower()
-    matches = F.filter(headers, lambda h: ascii_lower(h["name"]) == F.lit(wanted))
-    first = F.try_element_at(matches, F.lit(1))
-    return trim_ws(F.coalesce(first["value"], F.lit("")))
+    names = F.col(names) if isinstance(names, str) else names
+    pos = F.array_position(names, F.lit(name.lower()))
+    value = F.when(pos > 0, F.try_element_at(headers, pos.cast("int"))["value"])
+    return trim_ws(F.coalesce(value, F.lit("")))
+
+
+def header_value(headers: Column | str, name: str) -> Column:
+    """:func:`header_lookup` for a single header (names lower-cased inline)."""
+    return header_lookup(headers, header_names(headers), name)
 
 
 def grouping_key(col: Column | str) -> Column:

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.requests import (
     DENYLIST,
-    invalid_name,
+    ROOT_OBJECT,
     is_banned,
+    object_name,
     path_without_query,
     request_time,
-    requested_file,
     time_of_day,
 )
 from trafficlens.functions.text import SQL_WHITESPACE_CLASS as _WS
-from trafficlens.functions.text import header_value
+from trafficlens.functions.text import header_lookup, header_names
 
 LOG_COLUMNS = [
     "id", "country", "client_ip", "gender", "age_group", "income_group", "is_banned",
@@ -52,17 +52,25 @@ def request_metadata(raw: DataFrame, denylist: Iterable[str] = DENYLIST) -> Data
     Columns: the metadata record (id, country, client_ip, gender, age_group,
     income_group, is_banned, request_time, time_of_day, requested_file) plus
     method, path, received_at, storage_error and invalid_name.
+
+    Header values and the object name are projected once into columns before
+    the expressions that read them several times, so each is computed once
+    per row.
     """
-    hdr = F.col("headers")
-    when = request_time(header_value(hdr, "X-time"), F.col("received_at"))
-    projected = raw.select(
-        "id",
-        *[header_value(hdr, h).alias(c) for c, h in _HEADERS.items()],
-        when.alias("request_time"),
-        requested_file(F.col("path")).alias("requested_file"),
-        invalid_name(F.col("path")).alias("invalid_name"),
-        F.col("method"), F.col("path"), F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-        F.col("storage_error"),
+    names = raw.select("*", header_names("headers").alias("_names"))
+    values = names.select(
+        "id", "method", "path", F.col("received_at").cast("timestamp_ntz").alias("received_at"), "storage_error",
+        *[header_lookup("headers", "_names", h).alias(c) for c, h in _HEADERS.items()],
+        header_lookup("headers", "_names", "X-time").alias("_x_time"),
+        object_name(F.col("path")).alias("_name"),
+    )
+    name = F.col("_name")
+    projected = values.select(
+        "id", *_HEADERS.keys(),
+        request_time(F.col("_x_time"), F.col("received_at")).alias("request_time"),
+        F.when(name == "", F.lit(ROOT_OBJECT)).otherwise(name).alias("requested_file"),
+        ((name == "") | name.contains("..")).alias("invalid_name"),
+        "method", "path", "received_at", "storage_error",
     )
     # Copies of a request are identical, so deduplicating on all projected
     # columns is deduplicating on id, and runs as a hash aggregate.  A stream

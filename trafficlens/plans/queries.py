@@ -154,13 +154,11 @@ def normalize_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    when = rf.request_time(header_value("headers", "X-time"), F.col("received_at"))
-    return _distinct_requests(spark, data_dir, when.alias("request_time"))
+    return rq.request_metadata(_raw(spark, data_dir)).select("id", "request_time")
 
 
 def bucket_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    when = rf.request_time(header_value("headers", "X-time"), F.col("received_at"))
-    return _distinct_requests(spark, data_dir, rf.time_of_day(when).alias("time_of_day"))
+    return rq.request_metadata(_raw(spark, data_dir)).select("id", "time_of_day")
 
 
 def flag_banned(spark: SparkSession, data_dir: str) -> DataFrame:

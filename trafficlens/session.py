@@ -8,7 +8,6 @@ fresh temporary folder, so tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,11 +15,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "trafficlens",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
+                  driver_memory: str = "8g", extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs are tuned for (AQE on, UTC, no UI).
+
+    In local mode the driver JVM runs every task, so ``driver_memory`` is the
+    memory of the whole engine; it only applies when this call starts the JVM.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -67,13 +71,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):] if prefix == "file:" else path[len("file://"):]
-    return path
-
-
-def ensure_local_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
