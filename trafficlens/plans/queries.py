@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions import requests as rf
-from trafficlens.functions.text import grouping_key, header_value
+from trafficlens.functions.text import grouping_key, header_lookup, header_names, header_value
 from trafficlens.operators import degree_stats, graph, models, normalize, reports, timings
 from trafficlens.operators import requests as rq
 from trafficlens.operators.alerts import audit_lines as _audit_lines
@@ -301,25 +301,32 @@ def raw_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct client IPs per country group, from mergeable HyperLogLog sketches.
 
-    Copies of a request share their IP, so no de-duplication pass is needed.
+    One sketch per exact country spelling is built map-side; the sketches of
+    a group's spellings are then merged.  Copies of a request share their IP,
+    so no de-duplication pass is needed.
     """
-    raw = _raw(spark, data_dir).select(header_value("headers", "X-country").alias("country"),
-                                       header_value("headers", "X-client-IP").alias("client_ip"))
-    return raw.groupBy(grouping_key("country").alias("_k")).agg(
-        F.min("country").alias("country"),
-        F.approx_count_distinct("client_ip", 0.01).alias("distinct_ips")).drop("_k")
+    raw = _raw(spark, data_dir)
+    names = raw.select("headers", header_names("headers").alias("_names"))
+    pairs = names.select(header_lookup("headers", "_names", "X-country").alias("country"),
+                         header_lookup("headers", "_names", "X-client-IP").alias("client_ip"))
+    # The sketch skips empty strings, but '' is an IP value like any other: sketch a prefixed form.
+    sketches = pairs.groupBy("country").agg(
+        F.hll_sketch_agg(F.concat(F.lit("ip:"), F.col("client_ip")), 14).alias("sketch"))
+    merged = sketches.groupBy(grouping_key("country").alias("_k")).agg(
+        F.min("country").alias("country"), F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("country", F.hll_sketch_estimate("sketch").alias("distinct_ips"))
 
 
 def approx_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five busiest country groups of the raw requests.
 
-    Counting distinct ids per group runs as a partial aggregate on (group, id)
-    followed by a count, so the answer is exact at the cost of one narrow
-    shuffle; the estimate therefore has no error.
+    Distinct ids are counted per exact spelling (a partial aggregate on
+    (country, id) and a count), spellings are folded into groups, and the top
+    five are taken; the counts are exact, so the estimate has no error.
     """
     raw = _raw(spark, data_dir).select("id", header_value("headers", "X-country").alias("country"))
-    counts = raw.groupBy(grouping_key("country").alias("_k")).agg(
-        F.min("country").alias("country"), F.count_distinct("id").alias("request_count")).drop("_k")
+    per_spelling = raw.distinct().groupBy("country").agg(F.count(F.lit(1)).alias("request_count"))
+    counts = reports.fold_spellings(per_spelling, "country", ["request_count"])
     order = [F.col("request_count").desc(), F.col("country").asc_nulls_first()]
     best = counts.orderBy(*order).limit(5)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("place"),
