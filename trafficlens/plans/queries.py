@@ -427,7 +427,7 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.fit_country_lookup(_training_df(spark, data_dir))
+    return models.fit_country_lookup(_staged_training(spark, data_dir, "fit_country_lookup"))
 
 
 def predict_country(spark: SparkSession, data_dir: str) -> DataFrame:
