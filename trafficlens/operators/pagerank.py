@@ -14,9 +14,9 @@ ordered pair, with weight/outdeg) is computed once, checkpointed reliably and
 cached, partitioned by ``src``.  A step joins it with the current ranks on
 ``src`` and runs one partial-then-final aggregation by destination; the
 previous rank rides along in the same aggregation, so the change of every
-page is known without another join.  Each iterate is checkpointed to the
-session's checkpoint folder, which cuts the lineage and survives lost
-executors; only three sums per step return to the driver.
+page is known without another join.  Iterates are cached and checkpointed to
+the session's checkpoint folder every few steps, which cuts the lineage and
+survives lost executors; only three sums per step return to the driver.
 """
 
 from __future__ import annotations
@@ -47,11 +47,15 @@ def weighted_links(edges: DataFrame) -> DataFrame:
 
 def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: float = 0.85,
              threshold: float = 0.005, max_iter: int = 100, convergence: str = "mass",
-             stop_on: str | None = None) -> PageRankResult:
+             stop_on: str | None = None, checkpoint_interval: int = 4) -> PageRankResult:
     """Run the iteration; see the module docstring for the rules.
 
     ``stop_on`` picks the rule that ends the loop (default: ``convergence``);
-    the trace of per-step diagnostics is always recorded.
+    the trace of per-step diagnostics is always recorded.  Each iterate is
+    cached and materialised by the job that computes its three sums; every
+    ``checkpoint_interval`` steps (and for the returned ranks) it is also
+    checkpointed reliably, so lineage stays short and a lost executor costs
+    at most that many steps of recomputation.
     """
     if convergence not in ("mass", "l1"):
         raise ValueError("convergence must be 'mass' or 'l1'")
@@ -65,6 +69,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: f
     links = weighted_links(edges).checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
     base = (1.0 - damping) / n
     ranks = ids.select("id", F.lit(1.0 / n).alias("rank"))
+    cached: list[DataFrame] = []
     trace: list[tuple[int, float, float, float]] = []
     result = None
     step = 0
@@ -76,9 +81,15 @@ def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: f
             new = (contrib.unionByName(keep).groupBy("id")
                    .agg(F.sum("c").alias("c"), F.sum("prev").alias("prev"))
                    .select("id", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"), "prev")
-                   .checkpoint())
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+            cached.append(new)
             s_new, s_old, l1 = new.agg(
                 F.sum("rank"), F.sum("prev"), F.sum(F.abs(F.col("rank") - F.col("prev")))).first()
+            if step % checkpoint_interval == 0:
+                new = new.checkpoint()
+                for df in cached:
+                    df.unpersist()
+                cached = []
             mass_change = abs(s_new - s_old) / s_old
             trace.append((step, float(s_new), float(mass_change), float(l1)))
             if stop_on == "mass" and mass_change <= threshold:
@@ -90,7 +101,10 @@ def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: f
             ranks = new
         if result is None:
             result = ranks.select(F.col("id").alias("page_id"), "rank")
+        result = result.checkpoint()
     finally:
+        for df in cached:
+            df.unpersist()
         links.unpersist()
     return PageRankResult(result, step, trace)
 
