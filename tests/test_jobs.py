@@ -65,6 +65,9 @@ def test_model_job_writes_predictions_and_metrics(spark, small, scratch):
     assert metrics["country_model_rows"] == str(n)
     preds = read_predictions(spark, scratch)
     assert preds.where("model = 'country'").count() == acc["country"].test_rows
+    written = sorted((r.client_ip, r.actual_country, r.predicted_country) for r in run.country_predictions.collect())
+    back = sorted((r.client_ip, r.actual, r.predicted) for r in preds.where("model = 'country'").collect())
+    assert back == written
     # A test row whose IP occurs in the training part is predicted correctly.
     country = run.country_predictions
     train_ips = training.join(country.select("id"), "id", "left_anti").select("client_ip").distinct()

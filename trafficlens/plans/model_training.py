@@ -97,7 +97,9 @@ def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     income = read_csv(spark, f"{out}/income_predictions").select(
         F.lit("income").alias("model"), "client_ip", F.col("actual_income").alias("actual"),
         F.col("predicted_income").alias("predicted"))
-    return country.unionByName(income)
+    both = country.unionByName(income)
+    # An empty field reads back as text '' (the writer writes empty strings and nulls alike).
+    return both.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in both.columns])
 
 
 def run_model_training(spark: SparkSession, training: DataFrame, out_dir: str, seed: int = 42) -> ModelRun:
