@@ -25,10 +25,11 @@ def run_log_normalization(spark: SparkSession, log: DataFrame, known_ips: DataFr
     if read_if_exists(spark, dim_path, KNOWN_IPS) is None:
         insert_if_absent(spark, known_ips, dim_path, KNOWN_IPS, key=["client_ip"])
     dimension = read_table_at(spark, dim_path, KNOWN_IPS)
-    insert_if_absent(spark, normalize.new_dimension_rows(log, dimension), dim_path, KNOWN_IPS, key=["client_ip"])
+    insert_if_absent(spark, normalize.new_dimension_rows(log, dimension), dim_path, KNOWN_IPS, key=["client_ip"],
+                     unique=True)
     dimension = read_table_at(spark, dim_path, KNOWN_IPS)
     existing = read_if_exists(spark, fact_path, FACT_REQUESTS)
-    insert_if_absent(spark, normalize.load_requests(log, dimension, existing), fact_path, FACT_REQUESTS)
+    insert_if_absent(spark, normalize.load_requests(log, dimension, existing), fact_path, FACT_REQUESTS, unique=True)
     return read_table_at(spark, fact_path, FACT_REQUESTS)
 
 

@@ -27,12 +27,17 @@ SEVERITY = T.StructType([
 
 
 def write_request_outputs(spark: SparkSession, classified: DataFrame, out_dir: str) -> None:
-    """Append the four outputs of classified requests below ``out_dir``, insert-if-absent."""
+    """Append the four outputs of classified requests below ``out_dir``, insert-if-absent.
+
+    Classified requests hold one row per id already, so no output needs a
+    de-duplication pass of its own.
+    """
     out = out_dir.rstrip("/")
-    insert_if_absent(spark, rq.request_log_rows(classified), f"{out}/request_logs", REQUEST_LOGS)
-    insert_if_absent(spark, rq.error_log_rows(classified), f"{out}/error_logs", ERROR_LOGS)
-    insert_if_absent(spark, rq.forbidden_events(classified).select("id", "payload"), f"{out}/alerts", ALERTS)
-    insert_if_absent(spark, rq.severity_records(classified), f"{out}/severity_logs", SEVERITY)
+    insert_if_absent(spark, rq.request_log_rows(classified), f"{out}/request_logs", REQUEST_LOGS, unique=True)
+    insert_if_absent(spark, rq.error_log_rows(classified), f"{out}/error_logs", ERROR_LOGS, unique=True)
+    insert_if_absent(spark, rq.forbidden_events(classified).select("id", "payload"), f"{out}/alerts", ALERTS,
+                     unique=True)
+    insert_if_absent(spark, rq.severity_records(classified), f"{out}/severity_logs", SEVERITY, unique=True)
 
 
 def run_request_logging(spark: SparkSession, raw: DataFrame, objects: DataFrame, out_dir: str,
