@@ -153,3 +153,9 @@ def test_top_pages_rounds_before_ranking_and_breaks_ties_by_id(spark):
     assert [(r.place, r.page_id) for r in rows] == [(1, 2), (2, 5), (3, 1), (4, 9), (5, 3)]
     assert rows[0].rank == 0.3 + 1e-12
     assert math.isclose(rows[1].rank, 0.3)
+
+
+def test_reciprocal_links(spark):
+    pages = _graph_pages(spark, 4, [(0, 1), (0, 1), (1, 0), (1, 2), (2, 2), (3, 0), (0, 3), (2, 3)])
+    got = sorted(tuple(r) for r in graph.reciprocal_links(_edges_of(spark, pages)).collect())
+    assert got == [(0, 1, 2, 1), (0, 3, 1, 1)]

@@ -206,3 +206,23 @@ TOP_PAGES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY round(rank, 9) DESC, page_id) AS INTEGER) AS place, page_id, rank
 FROM ({PAGERANK_SQL}) ORDER BY round(rank, 9) DESC, page_id LIMIT 5
 """
+
+
+def reciprocal_links(edges: DataFrame) -> DataFrame:
+    """``(page_a, page_b, weight_ab, weight_ba)``: page pairs (a < b) linking each other.
+
+    The weighted edge table is joined with itself on the reversed pair, an
+    equi-join on (src, dst) keys, so no pairs are generated beyond the edges.
+    """
+    w = edge_weights(edges)
+    back = w.select(F.col("src").alias("dst"), F.col("dst").alias("src"), F.col("weight").alias("weight_ba"))
+    both = w.where(F.col("src") < F.col("dst")).join(back, ["src", "dst"])
+    return both.select(F.col("src").alias("page_a"), F.col("dst").alias("page_b"),
+                       F.col("weight").alias("weight_ab"), "weight_ba")
+
+
+RECIPROCAL_LINKS_SQL = f"""
+WITH w AS ({EDGE_WEIGHTS_SQL})
+SELECT a.src AS page_a, a.dst AS page_b, a.weight AS weight_ab, b.weight AS weight_ba
+FROM w a JOIN w b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
+"""

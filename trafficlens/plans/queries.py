@@ -122,6 +122,11 @@ def pagerank_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(trace, schema)
 
 
+def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page pairs that link to each other, with the number of links each way."""
+    return graph.reciprocal_links(_links_edges(spark, data_dir)[2])
+
+
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top_pages(pagerank(spark, data_dir))
 
@@ -285,6 +290,11 @@ def error_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.error_rate_by_country(_log(spark, data_dir))
 
 
+def requests_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged requests and failures per hour of the day."""
+    return reports.requests_by_hour(_log(spark, data_dir))
+
+
 def top_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_missing_files(_log(spark, data_dir))
 
