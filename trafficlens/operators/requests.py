@@ -46,7 +46,8 @@ STATUS_TEXT = {200: "OK", 400: "Bad Request", 404: "Not Found", 500: "Internal S
                501: "Not Implemented"}
 
 
-def request_metadata(raw: DataFrame, denylist: Iterable[str] = DENYLIST) -> DataFrame:
+def request_metadata(raw: DataFrame, denylist: Iterable[str] = DENYLIST,
+                     dedupe_delay: str | None = None) -> DataFrame:
     """One row per distinct id with the stored metadata and the inputs of the outcome.
 
     Columns: the metadata record (id, country, client_ip, gender, age_group,
@@ -55,7 +56,10 @@ def request_metadata(raw: DataFrame, denylist: Iterable[str] = DENYLIST) -> Data
 
     Header values and the object name are projected once into columns before
     the expressions that read them several times, so each is computed once
-    per row.
+    per row.  On a stream, copies are dropped with keyed state: every id seen
+    is kept by default; ``dedupe_delay`` (e.g. ``"1 hour"``) keeps ids only
+    while copies can still arrive that late after their arrival time, which
+    bounds the state.
     """
     names = raw.select("*", header_names("headers").alias("_names"))
     values = names.select(
@@ -75,7 +79,15 @@ def request_metadata(raw: DataFrame, denylist: Iterable[str] = DENYLIST) -> Data
     # Copies of a request are identical, so deduplicating on all projected
     # columns is deduplicating on id, and runs as a hash aggregate.  A stream
     # keeps only the ids seen so far as state.
-    unique = projected.dropDuplicates(["id"]) if raw.isStreaming else projected.distinct()
+    if not raw.isStreaming:
+        unique = projected.distinct()
+    elif dedupe_delay:
+        # Watermarks need a zone-aware event time; it only decides when state expires.
+        unique = (projected.withColumn("_event_time", F.col("received_at").cast("timestamp"))
+                  .withWatermark("_event_time", dedupe_delay).dropDuplicatesWithinWatermark(["id"])
+                  .drop("_event_time"))
+    else:
+        unique = projected.dropDuplicates(["id"])
     return (unique
             .withColumn("is_banned", is_banned(F.col("country"), denylist))
             .withColumn("time_of_day", time_of_day(F.col("request_time"))))
@@ -109,9 +121,10 @@ def status_code(method: Column, banned: Column, invalid: Column, storage_error:
     ).cast("int")
 
 
-def classified_requests(raw: DataFrame, objects: DataFrame, denylist: Iterable[str] = DENYLIST) -> DataFrame:
+def classified_requests(raw: DataFrame, objects: DataFrame, denylist: Iterable[str] = DENYLIST,
+                        dedupe_delay: str | None = None) -> DataFrame:
     """Request metadata with ``found``, ``object_length`` and ``status_code``."""
-    resolved = resolve_objects(request_metadata(raw, denylist), objects)
+    resolved = resolve_objects(request_metadata(raw, denylist, dedupe_delay), objects)
     return resolved.withColumn("status_code", status_code(
         F.col("method"), F.col("is_banned"), F.col("invalid_name"), F.col("storage_error"), F.col("found")))
 
