@@ -159,3 +159,15 @@ def test_reciprocal_links(spark):
     pages = _graph_pages(spark, 4, [(0, 1), (0, 1), (1, 0), (1, 2), (2, 2), (3, 0), (0, 3), (2, 3)])
     got = sorted(tuple(r) for r in graph.reciprocal_links(_edges_of(spark, pages)).collect())
     assert got == [(0, 1, 2, 1), (0, 3, 1, 1)]
+
+
+def test_generated_corpus_round_trips_through_link_parsing(spark):
+    from trafficlens.sources.generate import generate_corpus, generated_targets
+    pages = generate_corpus(spark, num_pages=300, max_links=20, seed=3, num_partitions=7)
+    links = graph.extract_links(pages)
+    want = generated_targets(spark, 300, 20, seed=3)
+    assert links.exceptAll(want).count() == 0 and want.exceptAll(links).count() == 0
+    per_page = {r.page_id: r.n for r in links.groupBy("page_id").agg(F.count("*").alias("n")).collect()}
+    assert max(per_page.values()) <= 19 and len(per_page) < 300  # some pages have no links
+    again = generate_corpus(spark, num_pages=300, max_links=20, seed=3, num_partitions=2)
+    assert again.exceptAll(pages).count() == 0
