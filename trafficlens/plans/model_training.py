@@ -18,7 +18,6 @@ from trafficlens.sources.sinks import read_csv, write_csv
 COUNTRY_CSV_COLUMNS = ["client_ip", "actual_country", "predicted_country"]
 INCOME_CSV_COLUMNS = ["client_ip", "country", "gender", "age", "is_banned", "time_of_day", "requested_file",
                       "actual_income", "predicted_income"]
-METRIC_NAMES = ["country_model_accuracy", "country_model_rows", "income_model_accuracy", "income_model_rows"]
 
 
 @dataclass
@@ -64,7 +63,8 @@ def accuracy_table(country: DataFrame, income: DataFrame, rows: int) -> DataFram
 
 
 def metric_lines(accuracy: DataFrame) -> DataFrame:
-    """``(ord, line)``: the four 'key=value' lines in their fixed order."""
+    """``(ord, line)``: the four 'key=value' lines in their fixed order:
+    country_model_accuracy, country_model_rows, income_model_accuracy, income_model_rows."""
     acc = accuracy.select(
         "model",
         F.concat(F.col("model"), F.lit("_model_accuracy="), four_decimals(F.col("correct"), F.col("test_rows"))).alias("a"),
