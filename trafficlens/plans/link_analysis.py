@@ -39,7 +39,7 @@ def run_link_analysis(spark: SparkSession, pages: DataFrame, out_dir: str, dampi
     ``ranks`` and ``top_pages``.
     """
     out = out_dir.rstrip("/")
-    page_ids = _write_and_read(spark, pages.select("page_id"), f"{out}/pages")
+    page_ids = pages.select("page_id")
     links = graph.extract_links(pages)
     edges = _write_and_read(spark, graph.build_edges(links, page_ids), f"{out}/edges")
     degrees = _write_and_read(spark, graph.degrees(edges, page_ids), f"{out}/degrees")
