@@ -50,7 +50,8 @@ def parse_client_time(value: Column) -> Column:
     stamp = F.try_make_timestamp_ntz(
         years=num[0], months=num[1], days=num[2], hours=num[3], mins=num[4], secs=num[5].cast("decimal(8,6)")
     )
-    return F.when(value.rlike(_CLIENT_TIME), stamp)
+    # make_timestamp turns second 60 into the next minute; a real clock time stops at 59.
+    return F.when(value.rlike(_CLIENT_TIME) & (num[5] <= 59), stamp)
 
 
 def request_time(client_time: Column, received_at: Column) -> Column:
