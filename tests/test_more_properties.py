@@ -67,3 +67,34 @@ def test_median_and_quintiles_match_statistics(spark, seed):
         assert summary[name].mean_degree == pytest.approx(statistics.mean(values))
         want = statistics.quantiles(values, n=5)
         assert [cuts[name][i] for i in range(1, 5)] == pytest.approx(want)
+
+
+def _quotas(sizes):
+    n = sum(sizes.values())
+    t = -(-n // 5)
+    if min(sizes.values()) < 2:
+        return None, t
+    base = {k: t * c // n for k, c in sizes.items()}
+    rem = sorted(sizes, key=lambda k: (-(t * sizes[k] - base[k] * n), k))
+    for k in rem[: t - sum(base.values())]:
+        base[k] += 1
+    return base, t
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_split_quotas_match_largest_remainder(spark, seed):
+    from trafficlens.operators import models
+    rng = random.Random(seed)
+    sizes = {f"c{k}": rng.randrange(1 if seed == 3 else 2, 40) for k in range(rng.randrange(2, 7))}
+    rows, i = [], 0
+    for label, c in sizes.items():
+        for _ in range(c):
+            rows.append((i, label))
+            i += 1
+    tr = spark.createDataFrame(rows, "id bigint, income string")
+    flags = models.split_train_test(tr, "income").join(tr, "id")
+    test = {r.income: r["count"] for r in flags.where("in_test").groupBy("income").count().collect()}
+    want, t = _quotas(sizes)
+    assert sum(test.values()) == t and flags.count() == len(rows)
+    if want is not None:
+        assert {k: v for k, v in want.items() if v} == test
