@@ -43,13 +43,21 @@ def four_decimals(correct: Column, total: Column) -> Column:
     return F.format_string("%d.%04d", (q / 10000).cast("long"), (q % 10000).cast("long"))
 
 
-def country_predictions(spark: SparkSession, training: DataFrame, seed: int = 42) -> DataFrame:
-    train, test, _ = models.split_rows(training, "country", seed)
+def _stager(spark: SparkSession, path: str | None):
+    return None if path is None else (lambda df: _stage(spark, df, path))
+
+
+def country_predictions(spark: SparkSession, training: DataFrame, seed: int = 42,
+                        split_path: str | None = None) -> DataFrame:
+    """Split on country, fit the lookup on the training part, predict the test part."""
+    train, test, _ = models.split_rows(training, "country", seed, _stager(spark, split_path))
     return models.predict_country(test, models.fit_country_lookup(train))
 
 
-def income_predictions(spark: SparkSession, training: DataFrame, seed: int = 42) -> DataFrame:
-    train, test, _ = models.split_rows(training, "income", seed)
+def income_predictions(spark: SparkSession, training: DataFrame, seed: int = 42,
+                       split_path: str | None = None) -> DataFrame:
+    """Split on income, fit the tree on the training part, predict the test part."""
+    train, test, _ = models.split_rows(training, "income", seed, _stager(spark, split_path))
     return models.predict_income(models.fit_income_tree(train, "income", seed=seed), test)
 
 
@@ -111,8 +119,10 @@ def run_model_training(spark: SparkSession, training: DataFrame, out_dir: str, s
     out = out_dir.rstrip("/")
     training = _stage(spark, training, f"{out}/_staging/training_set")
     rows = training.count()
-    country = _stage(spark, country_predictions(spark, training, seed), f"{out}/_staging/country")
-    income = _stage(spark, income_predictions(spark, training, seed), f"{out}/_staging/income")
+    country = _stage(spark, country_predictions(spark, training, seed, f"{out}/_staging/country_split"),
+                     f"{out}/_staging/country")
+    income = _stage(spark, income_predictions(spark, training, seed, f"{out}/_staging/income_split"),
+                    f"{out}/_staging/income")
     write_csv(country.select(*COUNTRY_CSV_COLUMNS), f"{out}/country_predictions")
     write_csv(income.select(*INCOME_CSV_COLUMNS), f"{out}/income_predictions")
     accuracy = _stage(spark, accuracy_table(country, income, rows), f"{out}/_staging/accuracy")
