@@ -412,6 +412,11 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training_df(spark, data_dir)
 
 
+def _stage_df(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _staged_training(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """The training set written once to a run folder, for queries that read it several times."""
     path = new_run_dir(spark, label) + "/training_set"
@@ -441,7 +446,9 @@ def fit_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.country_predictions(spark, _staged_training(spark, data_dir, "predict_country"))
+    out = new_run_dir(spark, "predict_country")
+    training = _stage_df(spark, _training_df(spark, data_dir), f"{out}/training_set")
+    return mt.country_predictions(spark, training, split_path=f"{out}/split")
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +456,9 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.income_predictions(spark, _staged_training(spark, data_dir, "predict_income"))
+    out = new_run_dir(spark, "predict_income")
+    training = _stage_df(spark, _training_df(spark, data_dir), f"{out}/training_set")
+    return mt.income_predictions(spark, training, split_path=f"{out}/split")
 
 
 def _model_run(spark: SparkSession, data_dir: str, label: str) -> tuple[mt.ModelRun, str]:
