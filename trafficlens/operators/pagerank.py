@@ -14,8 +14,8 @@ ordered pair, with weight/outdeg) is computed once, checkpointed reliably and
 cached, partitioned by ``src``.  A step joins it with the current ranks on
 ``src`` and runs one partial-then-final aggregation by destination; the
 previous rank rides along in the same aggregation, so the change of every
-page is known without another join.  Iterates are cached and checkpointed to
-the session's checkpoint folder every few steps, which cuts the lineage and
+page is known without another join.  Each iterate is checkpointed to the
+session's checkpoint folder, which cuts the lineage (and the plan) and
 survives lost executors; only three sums per step return to the driver.
 """
 
@@ -47,15 +47,16 @@ def weighted_links(edges: DataFrame) -> DataFrame:
 
 def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: float = 0.85,
              threshold: float = 0.005, max_iter: int = 100, convergence: str = "mass",
-             stop_on: str | None = None, checkpoint_interval: int = 4) -> PageRankResult:
+             stop_on: str | None = None, checkpoint_interval: int = 1) -> PageRankResult:
     """Run the iteration; see the module docstring for the rules.
 
     ``stop_on`` picks the rule that ends the loop (default: ``convergence``);
     the trace of per-step diagnostics is always recorded.  Each iterate is
-    cached and materialised by the job that computes its three sums; every
-    ``checkpoint_interval`` steps (and for the returned ranks) it is also
-    checkpointed reliably, so lineage stays short and a lost executor costs
-    at most that many steps of recomputation.
+    cached and materialised by the job that computes its three sums, then
+    checkpointed reliably every ``checkpoint_interval`` steps (and for the
+    returned ranks).  A step reads the previous iterate twice (contributions
+    and the carried previous rank), so an un-checkpointed plan doubles in size
+    per step: keep the interval small (every step by default).
     """
     if convergence not in ("mass", "l1"):
         raise ValueError("convergence must be 'mass' or 'l1'")
