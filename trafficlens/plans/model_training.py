@@ -7,6 +7,7 @@ both read from that staging, so no model is scored twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +44,7 @@ def four_decimals(correct: Column, total: Column) -> Column:
     return F.format_string("%d.%04d", (q / 10000).cast("long"), (q % 10000).cast("long"))
 
 
-def _stager(spark: SparkSession, path: str | None):
+def _stager(spark: SparkSession, path: str | None) -> Callable[[DataFrame], DataFrame] | None:
     return None if path is None else (lambda df: _stage(spark, df, path))
 
 
