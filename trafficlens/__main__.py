@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -42,7 +43,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in names or not args.data_dir:
         parser.error(f"give a query ({', '.join(sorted(names))}) and a data folder")
     active = SparkSession.getActiveSession()
-    spark = active if active is not None else build_session()
+    if active is not None:
+        spark = active
+    elif "PYSPARK_GATEWAY_PORT" in os.environ:
+        spark = build_session(master=None)  # launched by spark-submit: keep its master
+    else:
+        spark = build_session()
     result = names[args.query](spark, args.data_dir)
     if args.output:
         writer = result.write.mode("overwrite")

@@ -14,15 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "trafficlens",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "trafficlens",
                   driver_memory: str = "8g", extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE on, UTC, no UI).
 
-    In local mode the driver JVM runs every task, so ``driver_memory`` is the
-    memory of the whole engine; it only applies when this call starts the JVM.
+    ``master=None`` keeps the master given by ``spark-submit``.  In local mode
+    the driver JVM runs every task, so ``driver_memory`` is the memory of the
+    whole engine; it only applies when this call starts the JVM.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
