@@ -60,44 +60,54 @@ def link_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, position, target): every numeric href target of each page, in text order, repeats kept."""
     return graph.extract_links(_pages(spark, data_dir))
 
 
 def build_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst): links whose target is a page of the corpus; repeats and self-links stay."""
     return _links_edges(spark, data_dir)[2]
 
 
 def edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst, weight): one row per ordered page pair with its number of edges."""
     return graph.edge_weights(_links_edges(spark, data_dir)[2])
 
 
 def backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, sources): sorted sources of every edge into each page, repeats kept, [] when none."""
     pages, _, edges = _links_edges(spark, data_dir)
     return graph.backlinks(edges, pages)
 
 
 def degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, out_degree, in_degree) for every page, zeros included."""
     pages, _, edges = _links_edges(spark, data_dir)
     return graph.degrees(edges, pages)
 
 
 def degree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(direction, mean_degree, median_degree, max_degree, min_degree) for 'out' and 'in'."""
     return degree_stats.degree_summary(spark, degrees(spark, data_dir))
 
 
 def degree_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(direction, quintile, cut): exclusive-method quintile cut points of the degrees."""
     return degree_stats.degree_quintiles(degrees(spark, data_dir))
 
 
 def approx_degree_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(direction, quintile, cut): quintile cut points from a mergeable quantile sketch."""
     return degree_stats.approx_degree_quintiles(degrees(spark, data_dir))
 
 
 def dangling_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, in_degree) of pages that link to no page of the corpus."""
     return graph.dangling_pages(degrees(spark, data_dir))
 
 
 def external_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(target, link_count, source_pages) for link targets that are not pages of the corpus."""
     pages, links, _ = _links_edges(spark, data_dir)
     return graph.external_links(links, pages)
 
@@ -128,6 +138,7 @@ def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(place, page_id, rank): the five best pages by PageRank (mass rule)."""
     return _top_pages(pagerank(spark, data_dir))
 
 
@@ -146,6 +157,7 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored metadata record of every distinct request."""
     return rq.enrich_requests(_raw(spark, data_dir))
 
 
@@ -154,46 +166,56 @@ def _distinct_requests(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
 
 
 def normalize_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, requested_file, invalid_name) of every distinct request."""
     return _distinct_requests(spark, data_dir, rf.requested_file(F.col("path")).alias("requested_file"),
                               rf.invalid_name(F.col("path")).alias("invalid_name"))
 
 
 def parse_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, request_time): the client time when it parses strictly, else the arrival time."""
     return rq.request_metadata(_raw(spark, data_dir)).select("id", "request_time")
 
 
 def bucket_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, time_of_day) from the hour of the request time."""
     return rq.request_metadata(_raw(spark, data_dir)).select("id", "time_of_day")
 
 
 def flag_banned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, country, is_banned): the trimmed country header and whether it is denylisted."""
     country = header_value("headers", "X-country")
     return _distinct_requests(spark, data_dir, country.alias("country"), rf.is_banned(country).alias("is_banned"))
 
 
 def resolve_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, requested_file, found, object_length): case-sensitive match against the stored objects."""
     meta = rq.request_metadata(_raw(spark, data_dir))
     return rq.resolve_objects(meta, _objects(spark, data_dir)).select(
         "id", "requested_file", "found", "object_length")
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, status_code, status_text, content_type) by the service's precedence of rules."""
     return rq.outcomes(_classified(spark, data_dir))
 
 
 def error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, request_time, requested_file, error_code) for every request that did not succeed."""
     return rq.error_log_rows(_classified(spark, data_dir))
 
 
 def severity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, status_code, severity, message, country, requested_file) per failed request."""
     return rq.severity_records(_classified(spark, data_dir))
 
 
 def forbidden_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, country, path, object_name, timestamp, payload) per request refused for its country."""
     return rq.forbidden_events(_classified(spark, data_dir))
 
 
 def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(status_code, request_count): distinct requests per outcome."""
     return _classified(spark, data_dir).groupBy("status_code").agg(F.count(F.lit(1)).alias("request_count"))
 
 
@@ -240,6 +262,7 @@ def forbidden_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- alerts
 
 def audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(message_id, line): one audit line per distinct alert message that yields one."""
     return _audit_lines(spark, read_table(spark, data_dir, "alert_messages"))
 
 
@@ -259,34 +282,42 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def success_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(successful_requests, unsuccessful_requests) of the request log; null on an empty log."""
     return reports.success_counts(_log(spark, data_dir))
 
 
 def banned_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(banned_requests): log rows flagged banned, whatever their outcome."""
     return reports.banned_count(_log(spark, data_dir))
 
 
 def requests_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(gender, request_count) per case/accent-insensitive group, largest first."""
     return reports.requests_by_gender(_log(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(place, country, request_count): the five busiest country groups of the log."""
     return reports.top_countries(_log(spark, data_dir))
 
 
 def top_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(age_group, request_count) of the most frequent age group."""
     return reports.top_age_group(_log(spark, data_dir))
 
 
 def top_income_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(income_group, request_count) of the most frequent income group."""
     return reports.top_income_group(_log(spark, data_dir))
 
 
 def requests_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(time_of_day, request_count, error_count) per stored time-of-day value."""
     return reports.requests_by_time_of_day(_log(spark, data_dir))
 
 
 def error_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(country, request_count, error_count, error_rate) per country group."""
     return reports.error_rate_by_country(_log(spark, data_dir))
 
 
@@ -296,10 +327,12 @@ def requests_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(place, requested_file, request_count): the ten most requested files not found."""
     return reports.top_missing_files(_log(spark, data_dir))
 
 
 def traffic_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(report, label, request_count): the six traffic reports as one long table."""
     return reports.traffic_stats_report(_log(spark, data_dir))
 
 
@@ -350,19 +383,23 @@ def _timings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(stage, request_count, total_seconds, mean_seconds) over all requests."""
     return timings.timing_summary(_timings(spark, data_dir))
 
 
 def timing_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(requests_seen, stage, total_seconds, mean_seconds) after every 1000th request and at the end."""
     return timings.timing_checkpoints(_timings(spark, data_dir), every=1000)
 
 
 def timing_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(status_code, stage, request_count, total_seconds, mean_seconds) per request outcome."""
     statuses = _classified(spark, data_dir).select("id", "status_code")
     return timings.timing_by_status(_timings(spark, data_dir), statuses)
 
 
 def approx_stage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(stage, quantile, seconds): sketch-based median, 90th and 99th percentile per stage."""
     return timings.approx_stage_quantiles(_timings(spark, data_dir))
 
 
@@ -384,14 +421,17 @@ def _known_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ip_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(client_ip, country_count, countries, first_country) for IPs logged with several countries."""
     return normalize.ip_country_conflicts(_log(spark, data_dir))
 
 
 def load_ip_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(client_ip, country): the IP dimension after loading the log's new IPs."""
     return normalize.load_ip_addresses(_log(spark, data_dir), _known_ips(spark, data_dir))
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request fact rows loaded from the log into an empty fact table."""
     log = _log(spark, data_dir)
     return normalize.load_requests(log, normalize.load_ip_addresses(log, _known_ips(spark, data_dir)))
 
@@ -409,6 +449,7 @@ def _training_df(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model training rows: fact rows with their IP's dimension country."""
     return _training_df(spark, data_dir)
 
 
@@ -430,11 +471,13 @@ _TARGETS = ("country", "income")
 
 
 def profile_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(target, row_count, class_count, min_class_size, usable, stratified) for country and income."""
     training = _staged_training(spark, data_dir, "profile_target")
     return models.profile_target(training, _TARGETS[0]).unionByName(models.profile_target(training, _TARGETS[1]))
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(target, id, in_test): the seeded 80/20 split of the training rows for each target."""
     training = _staged_training(spark, data_dir, "split_train_test")
     parts = [models.split_train_test(training, t).select(F.lit(t).alias("target"), "id", "in_test")
              for t in _TARGETS]
@@ -442,20 +485,24 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(client_ip, country): most frequent country per IP, plus the fallback under a null IP."""
     return models.fit_country_lookup(_staged_training(spark, data_dir, "fit_country_lookup"))
 
 
 def predict_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, client_ip, actual_country, predicted_country) for the country model's test rows."""
     out = new_run_dir(spark, "predict_country")
     training = _stage_df(spark, _training_df(spark, data_dir), f"{out}/training_set")
     return mt.country_predictions(spark, training, split_path=f"{out}/split")
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, feature, value): the income features, seven rows per training row."""
     return models.encode_features(_training_df(spark, data_dir))
 
 
 def predict_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income model test rows with their features, actual and predicted income."""
     out = new_run_dir(spark, "predict_income")
     training = _stage_df(spark, _training_df(spark, data_dir), f"{out}/training_set")
     return mt.income_predictions(spark, training, split_path=f"{out}/split")
@@ -467,6 +514,7 @@ def _model_run(spark: SparkSession, data_dir: str, label: str) -> tuple[mt.Model
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(model, accuracy, rows) for the country and income models."""
     run, _ = _model_run(spark, data_dir, "model_accuracy")
     return run.accuracy.select("model", "accuracy", "rows")
 
@@ -481,10 +529,12 @@ def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(model, client_ip, actual, predicted) read back from the two prediction CSV folders."""
     _, out = _model_run(spark, data_dir, "export_predictions")
     return mt.read_predictions(spark, out)
 
 
 def export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(name, value) read back from the four metric lines."""
     _, out = _model_run(spark, data_dir, "export_metrics")
     return mt.read_metrics(spark, f"{out}/metrics")
