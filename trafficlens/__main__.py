@@ -23,11 +23,13 @@ from trafficlens.session import build_session
 
 
 def available_queries() -> dict:
+    """Query name -> function of (spark, data_dir), from trafficlens.plans.queries."""
     return {name: fn for name, fn in inspect.getmembers(queries, inspect.isfunction)
             if not name.startswith("_") and fn.__module__ == queries.__name__}
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the query, print or write its result."""
     parser = argparse.ArgumentParser(prog="trafficlens", description="Run one trafficlens query.")
     parser.add_argument("query", nargs="?", help="query name, e.g. link_analysis")
     parser.add_argument("data_dir", nargs="?", help="folder holding the <table>.parquet inputs")

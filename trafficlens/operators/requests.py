@@ -130,6 +130,7 @@ def classified_requests(raw: DataFrame, objects: DataFrame, denylist: Iterable[s
 
 
 def status_text(code: Column) -> Column:
+    """The reason phrase of a status code (OK, Bad Request, ...)."""
     expr = None
     for c, text in STATUS_TEXT.items():
         expr = (F.when(code == c, text) if expr is None else expr.when(code == c, text))

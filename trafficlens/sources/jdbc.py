@@ -24,6 +24,7 @@ def _reader(spark: SparkSession, url: str, properties: dict | None):
 
 
 def table_exists(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> bool:
+    """Whether the database has ``table`` (probed with a query that returns no rows)."""
     try:
         _reader(spark, url, properties).option("query", f"SELECT 1 AS one FROM {table} WHERE 1 = 0").load().collect()
         return True

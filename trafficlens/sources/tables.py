@@ -10,6 +10,7 @@ from trafficlens.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir`` (``<data_dir>/<name>.parquet``)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
