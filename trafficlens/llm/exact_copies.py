@@ -39,7 +39,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     single = hashed.where(F.col("_hash").isNull()).select(
         "_id", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "_carry")
     candidates = hashed.where(F.col("_hash").isNotNull())
-    groups = candidates.groupBy("_hash").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Written out first, so that Spark can split the join where one text has very many copies.
+    groups = candidates.groupBy("_hash").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size")).checkpoint()
     several = candidates.join(groups, "_hash").select("_id", "keep_id", "group_size", "_carry")
     return single.unionByName(several).select(
         F.col("_id").alias(id_col), "keep_id", "group_size", F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"),
