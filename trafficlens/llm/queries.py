@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import exact_copies, packing, quality_rules, token_counts, toxicity
+from trafficlens.llm import exact_copies, near_duplicates, packing, quality_rules, token_counts, toxicity
 from trafficlens.sources.tables import table_path
 
 
@@ -20,6 +20,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.85 or more, and which one stays."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
 def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents with their places in 1024-token sequences."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
