@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import exact_copies, near_duplicates, packing, quality_rules, token_counts, toxicity
+from trafficlens.llm import exact_copies, near_duplicates, packing, quality_rules, repeated_passages, token_counts, toxicity
 from trafficlens.sources.tables import table_path
 
 
@@ -51,6 +51,13 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          quality_rules.fails("base").alias("base_failed"), (~quality_rules.fails("2026-03")).alias("kept"), "failures")
 
 
+def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier document has."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal texts: which document stays for each one, and the digest of its text."""
     return exact_copies.mark_copies(_table(spark, data_dir, "documents"),
