@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import exact_copies, near_duplicates, packing, quality_rules, repeated_passages, token_counts, toxicity
+from trafficlens.llm import exact_copies, mixing, near_duplicates, packing, private_data, quality_rules, repeated_passages, token_counts, toxicity
 from trafficlens.sources.tables import table_path
 
 
@@ -20,6 +20,14 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep so that sources, languages and topics are mixed more evenly than they occur."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", mixing.topic_of(F.col("text")).alias("topic"), F.ceil(F.octet_length("text") / 4).alias("n_tokens"))
+    return mixing.mix_documents(docs, {name: F.col(name) for name in ("source", "lang", "topic")},
+                                tokens=F.coalesce(F.col("n_tokens"), F.lit(0)))
+
+
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.85 or more, and which one stays."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
@@ -51,6 +59,17 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          quality_rules.fails("base").alias("base_failed"), (~quality_rules.fails("2026-03")).alias("kept"), "failures")
 
 
+def private_data_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = private_data.find_private_data(_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, private_data.PATTERNS), F.sha2(private_data.written(F.col("base")), 256).alias("base_sha256"),
+                        private_data.written(F.concat("base", "secrets")).alias("spans"))
+
+
 def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that an earlier document has."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
