@@ -22,11 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from trafficlens.llm.disk import scratch_tables, shuffles_freed_after_each_step
 from trafficlens.llm.words import mix, run_hashes, word_hashes
 from trafficlens.session import checkpoint_root
 
@@ -91,24 +91,29 @@ def repeated_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     row = StructType([StructField("id", id_type), StructField("anchor", LongType())])
 
-    anchors = texts.mapInArrow(_anchor_rows, row).persist(StorageLevel.DISK_ONLY)
-    shared = (anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-              .where("a < b").select("anchor").checkpoint())
-    by_document = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared")).checkpoint()
-    anchors.unpersist()
-
-    row = row.add("key", LongType()).add("start", LongType()).add("windows", ArrayType(LongType()))
-    paths = texts.join(by_document, "id").mapInArrow(_path_rows, row).persist(StorageLevel.DISK_ONLY)
-    first = paths.groupBy("anchor", "key").agg(F.min("id").alias("first")).checkpoint()
-    known = paths.join(first, ["anchor", "key"])
-    repeated = known.where("first < id").select("id", "start", F.size("windows").cast("long").alias("n")).checkpoint()
-    opened = (known.where("first = id").select("id", "anchor", "start", F.posexplode("windows").alias("i", "window"))
-              .select("id", "anchor", (F.col("start") + F.col("i")).alias("start"), "window").checkpoint())
-    paths.unpersist()
-    source = opened.groupBy("anchor", "window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    ends = (opened.join(source.drop("last").checkpoint(), ["anchor", "window"]).where("first < id")
-            .select("id", "start", F.lit(1).cast("long").alias("n")))
-    return repeated.unionByName(ends).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("places"))
+    spark = docs.sparkSession
+    with shuffles_freed_after_each_step(spark), scratch_tables(spark, "passages") as store:
+        anchors = store(texts.mapInArrow(_anchor_rows, row))
+        shared = (anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                  .where("a < b").select("anchor").checkpoint())
+        by_document = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared")).checkpoint()
+
+        row = row.add("key", LongType()).add("start", LongType()).add("windows", ArrayType(LongType()))
+        paths = store(texts.join(by_document, "id").mapInArrow(_path_rows, row))
+        first = paths.groupBy("anchor", "key").agg(F.min("id").alias("first")).checkpoint()
+        known = store(paths.join(first, ["anchor", "key"])
+                      .select("id", "anchor", "start", F.size("windows").cast("long").alias("n"),
+                              F.when(F.col("first") == F.col("id"), F.col("windows")).alias("windows")))
+
+        repeated = known.where("windows IS NULL").select("id", "start", "n")
+        opened = (known.select("id", "anchor", "start", F.posexplode("windows").alias("i", "window"))
+                  .select("id", "anchor", (F.col("start") + F.col("i")).alias("start"), "window"))
+        source = (opened.groupBy("anchor", "window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                  .where("first < last").drop("last").checkpoint())
+        ends = (opened.join(source, ["anchor", "window"]).where("first < id")
+                .select("id", "start", F.lit(1).cast("long").alias("n")))
+        return (repeated.unionByName(ends).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("places"))
+                .checkpoint())
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,7 +143,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             rows.append((len(words) + removed, removed, b" ".join(words).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    places = repeated_places(docs, id_col, text_col).withColumnRenamed("id", "_id").checkpoint()
+    places = repeated_places(docs, id_col, text_col).withColumnRenamed("id", "_id")
     joined = docs.drop("n_words", "n_removed", "kept_text").join(places, F.col(id_col) == F.col("_id"), "left")
     return joined.withColumn("_cut", cut(F.col(text_col), F.col("places"))).select(
         *[joined[c] for c in joined.columns if c not in ("_id", "places")], "_cut.*")
