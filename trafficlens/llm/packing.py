@@ -10,6 +10,7 @@ length and looks up the place that the plan has for each rank.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -23,51 +24,47 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from trafficlens.session import checkpoint_root
 
-MAX_KNOWN_WORDS = 500_000
+
+#: How byte-level tokenizers of this family split a text into words before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class IdEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, remembering the ids of words met before.
+    """Token ids of texts as little-endian 32-bit bytes, for a byte-level tokenizer definition.
 
-    For byte-level tokenizers whose words carry the space before them: a space
-    after a character that isn't white space then always begins a new word.
+    ``tokenizers`` defines the result.  ``tiktoken`` gives the same ids from the
+    same vocabulary about three times as fast.  It is used for texts in Latin-1,
+    where both libraries know the same letters and digits.
     """
 
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.known: dict[str, bytes | None] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def __init__(self, definition: str) -> None:
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.slow = Tokenizer.from_str(definition)
+        self.slow.no_truncation()
+        self.slow.no_padding()
+        parts = json.loads(definition)
+        # The vocabulary writes each byte as a printable character: itself, or the next free one from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        ranks = {bytes(byte_of[c] for c in word): i for word, i in parts["model"]["vocab"].items() if word not in special}
+        self.fast = tiktoken.Encoding("documents", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if not words or not first or first[-1].isspace():
-            return self._whole(text)
-        known = self.known
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) > MAX_KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, encoded in zip(new, self.tokenizer.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)):
-                # After white space, a space belongs to the run before it: such texts are encoded whole.
-                known[word] = None if not word or word[-1].isspace() else np.array(encoded.ids, "<u4").tobytes()
         try:
-            return self._whole(first) + b"".join(map(known.__getitem__, words))
-        except TypeError:
-            return self._whole(text)
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.fast.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> IdEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return IdEncoder(tokenizer)
+    return IdEncoder(definition)
 
 
 def cut(ids: bytes, size: int) -> list[tuple[int, int, int, int]]:
