@@ -41,9 +41,18 @@ def _python_text(field: Column) -> Column:
     kind = F.schema_of_variant(field)
     as_double = F.try_variant_get(field, "$", "double")
     whole = as_double == F.floor(as_double)
-    number = (F.when(whole & (F.abs(as_double) < 1e16),
+    java = as_double.cast("string")  # with an exponent like 1.5E20 or 5.0E-4 beyond 1e7 and below 1e-3
+    mantissa = F.regexp_replace(F.substring_index(java, "E", 1), r"\.0$", "")
+    power = F.substring_index(java, "E", -1)
+    small = F.concat(F.when(as_double < 0, F.lit("-")).otherwise(F.lit("")), F.lit("0.000"), F.regexp_replace(mantissa, r"[-.]", ""))
+    number = (F.when(kind.rlike(r",\s*0\)$") & (F.abs(as_double) >= 2.0**63), F.try_variant_get(field, "$", "string"))
+              .when(whole & (F.abs(as_double) < 1e16),
                      F.concat(as_double.cast("decimal(38,0)").cast("string"), F.lit(".0")))
-              .otherwise(as_double.cast("string")))
+              .when(F.abs(as_double) >= 1e16, F.concat(mantissa, F.lit("e+"), power))
+              .when(F.abs(as_double) < 1e-4, F.concat(mantissa, F.lit("e-"), F.lpad(F.ltrim(power, F.lit("-")), 2, "0")))
+              .when(F.abs(as_double) < 1e-3, small)
+              .when(java.contains("E"), F.rtrim(as_double.cast("decimal(38,18)").cast("string"), F.lit("0")))
+              .otherwise(java))
     return (F.when(F.is_variant_null(field), F.lit("None"))
             .when(kind == "BOOLEAN",
                   F.when(F.try_variant_get(field, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
@@ -60,7 +69,10 @@ def _field_text(doc: Column, name: str) -> Column:
 def audit_line_expr(data: Column) -> tuple[Column, Column]:
     """(line, keep): the rendered audit line and whether the payload yields one."""
     text = data.cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    # The parser stops at the end of the first value; inside brackets, anything after it is an error.
+    complete = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+                & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    doc = F.when(F.is_valid_utf8(text) & complete, F.try_parse_json(text))
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     values = [F.when(doc.isNull(), F.lit("?")).otherwise(_field_text(doc, f)) for f in FIELDS]
     line = rtrim_ws(F.concat(

@@ -80,14 +80,14 @@ def dangling_pages(degree_table: DataFrame) -> DataFrame:
 def external_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     """``(target, link_count, source_pages)`` for link targets that are not pages.
 
-    Links are first counted per (target, page), so the distinct count of
-    source pages needs no second pass over the raw links.
+    Links are first counted per (target, page) and then per target, so a target
+    with very many links meets the page ids as a single row.
     """
     ids = vertices(pages).withColumnRenamed("id", "target")
-    outside = links.join(ids, "target", "left_anti")
-    per_page = outside.groupBy("target", "page_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_page.groupBy("target").agg(
+    per_page = links.groupBy("target", "page_id").agg(F.count(F.lit(1)).alias("n"))
+    per_target = per_page.groupBy("target").agg(
         F.sum("n").cast("long").alias("link_count"), F.count(F.lit(1)).alias("source_pages"))
+    return per_target.join(ids, "target", "left_anti")
 
 
 # ---------------------------------------------------------------- SQL statements of the graph

@@ -67,7 +67,9 @@ def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: f
     if n == 0:
         return PageRankResult(spark.createDataFrame([], "page_id bigint, rank double"), 0, [])
 
-    links = weighted_links(edges).checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
+    # Laid out by source page once, so that no step shuffles the links again.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = weighted_links(edges).checkpoint().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     base = (1.0 - damping) / n
     ranks = ids.select("id", F.lit(1.0 / n).alias("rank"))
     cached: list[DataFrame] = []

@@ -170,7 +170,9 @@ def severity_records(classified: DataFrame) -> DataFrame:
 
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text of a zone-less UTC wall time, with an explicit +00:00 offset."""
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    text = ts.cast("timestamp_ntz").cast("string")  # not date_format, which goes through the session's time zone
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction, F.lit("+00:00"))
 
 
 def forbidden_events(classified: DataFrame) -> DataFrame:

@@ -14,28 +14,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "trafficlens",
-                  driver_memory: str = "8g", extra: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None, app_name: str = "trafficlens",
+                  driver_memory: str | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE on, UTC, no UI).
 
-    ``master=None`` keeps the master given by ``spark-submit``.  In local mode
-    the driver JVM runs every task, so ``driver_memory`` is the memory of the
-    whole engine; it only applies when this call starts the JVM.
+    ``master=None`` keeps the master given by ``spark-submit``, and then also the
+    submitted shuffle partitions and driver memory unless they are given here.
+    With a local master they default to 8 and 8g: the driver JVM runs every
+    task, so its memory is that of the whole engine.  It only applies when this
+    call starts the JVM.
     """
+    sizes = {"spark.sql.shuffle.partitions": shuffle_partitions or (8 if master else None),
+             "spark.driver.memory": driver_memory or ("8g" if master else None)}
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
         builder
         .appName(app_name)
-        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in (extra or {}).items():
+    for key, value in ({k: str(v) for k, v in sizes.items() if v} | (extra or {})).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

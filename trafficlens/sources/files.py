@@ -41,15 +41,19 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     UTF-8 become U+FFFD; a zero-byte file gives a page with html ''.  A file
     name whose stem is not an integer fails the job with a clear error.
     """
-    text = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html")
-    pages = text.select(
+    # Subfolders are listed too and then left out: otherwise one named like key=value would be taken for a partition.
+    direct = F.regexp_replace(F.url_decode(F.regexp_replace(F.regexp_replace(
+        F.col("_metadata.file_path"), _SCHEME, ""), r"\+", "%2B")), r"/[^/]*$", "") == _root_path(folder)
+    text = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
+    pages = text.where(direct).select(
         _page_id_from_file_name(F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))).alias("page_id"),
         F.make_valid_utf8(F.col("value")).alias("html"),
     )
     # Zero-byte files: listed by the file index, skipped by the scan.
-    listed = spark.createDataFrame([(os.path.basename(p),) for p in _listed_files(text)],
+    listed = spark.createDataFrame([(os.path.basename(p),) for p in _listed_files(text) if os.path.dirname(p) == _root_path(folder)],
                                    T.StructType([T.StructField("file_name", T.StringType())]))
-    non_empty = (spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
+    non_empty = (spark.read.format("binaryFile").option("pathGlobFilter", "*.html").option("recursiveFileLookup", "true").load(folder)
+                 .where(F.regexp_replace(F.regexp_replace("path", _SCHEME, ""), r"/[^/]*$", "") == _root_path(folder))
                  .select(F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name")))
     empty = (listed.join(non_empty, "file_name", "left_anti")
              .select(_page_id_from_file_name(F.col("file_name")).alias("page_id"), F.lit("").alias("html")))
