@@ -155,18 +155,24 @@ def test_packing_round_trip(docs, texts, none):
     assert packing.pack_documents(none, file, end_id=2).count() == 0
 
 
-def test_plans_use_every_piece_once():
+def test_plans_use_every_piece_once_and_beat_first_fit():
     rng = np.random.default_rng(1)
-    for high in (20, 64):
-        counts = {int(k): int(n) for k, n in zip(range(1, high + 1), rng.integers(0, 500, high)) if n}
+    for high in (20, 40, 64):
+        counts = {int(k): int(n) for k, n in zip(range(1, high + 1), rng.integers(0, 40, high)) if n}
         plan, used = packing.plan_sequences(counts, 64), {}
         for n, lengths in plan:
             assert n > 0 and sum(lengths) <= 64
             for k in lengths:
                 used[k] = used.get(k, 0) + n
         assert used == counts
-        least = max(sum(k * n for k, n in counts.items()) / 64, sum(n for k, n in counts.items() if k > 32))
-        assert sum(n for n, _ in plan) <= least * 1.01 + 2
+        room = []
+        for k in sorted((k for k, n in counts.items() for _ in range(n)), reverse=True):
+            fitting = next((i for i, r in enumerate(room) if r >= k), None)
+            if fitting is None:
+                room.append(64 - k)
+            else:
+                room[fitting] -= k
+        assert sum(n for n, _ in plan) <= len(room)
 
 
 def test_quality_ledger(docs, texts, none):

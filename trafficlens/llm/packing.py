@@ -80,8 +80,15 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[int, tuple[i
     """How to combine pieces: (how often, lengths) with lengths that sum to at most ``size``.
 
     Every step uses up the pieces of some length, so the plan has at most as
-    many entries as there are lengths.
+    many entries as there are lengths.  Where short pieces are scarce, exact
+    complements can use them up too early; the plan without them is then
+    shorter and taken instead.
     """
+    return min((_plan(counts, size, exact) for exact in (True, False)), key=lambda plan: sum(n for n, _ in plan))
+
+
+def _plan(counts: dict[int, int], size: int, exact: bool) -> list[tuple[int, tuple[int, ...]]]:
+    """Combine exact complements first if ``exact``, then whatever fits best."""
     left = np.zeros(size + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -116,7 +123,7 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[int, tuple[i
         return False
 
     for length in range(size, 0, -1):
-        while left[length] and complement(length):
+        while exact and left[length] and complement(length):
             pass
     for length in range(size, 0, -1):
         while left[length]:
