@@ -10,6 +10,7 @@ from trafficlens.operators import graph
 from trafficlens.operators.alerts import audit_lines
 from trafficlens.operators.models import TargetProfile, _quotas, fit_income_tree, predict_income
 from trafficlens.operators.requests import iso_utc
+from trafficlens.operators.timings import slow_requests
 from trafficlens.sources.files import scan_pages
 from trafficlens.sources.sinks import read_csv, write_csv
 
@@ -67,3 +68,13 @@ def test_external_links_of_a_hot_target(spark):
     links = spark.createDataFrame([(i % 7, 99) for i in range(50)] + [(1, 2), (2, 98)], "page_id long, target long")
     pages = spark.createDataFrame([(1, ""), (2, "")], "page_id long, html string")
     assert {tuple(r) for r in graph.external_links(links, pages).collect()} == {(99, 50, 7), (98, 1, 1)}
+
+
+def test_slow_requests_exceed_the_exact_limit(spark):
+    rows = [(i, i, float(i), None, None, 0.0) for i in range(1, 201)]
+    timings = spark.createDataFrame(rows, "seq long, request_id long, header_extract_seconds double, gcs_read_seconds double,"
+                                          " response_send_seconds double, db_insert_seconds double")
+    classified = spark.createDataFrame([(200, 404, "a.html")], "id long, status_code int, requested_file string")
+    got = {(r.seq, r.total_seconds, r.status_code, r.requested_file) for r in slow_requests(timings, classified).collect()}
+    assert got == {(199, 199.0, None, None), (200, 200.0, 404, "a.html")}
+    assert slow_requests(timings.limit(0), classified).count() == 0

@@ -6,7 +6,7 @@ the request still counts, so means divide by all requests.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators.requests import CLASSIFIED_REQUESTS_SQL
@@ -52,6 +52,27 @@ def timing_checkpoints(timings: DataFrame, every: int = 1000) -> DataFrame:
         "requests_seen", "stage", "total_seconds", "mean_seconds")
 
 
+def slow_requests(timings: DataFrame, classified: DataFrame, share: float = 0.99) -> DataFrame:
+    """Timing rows whose total exceeds that of ``share`` of all rows, with each request's outcome and file.
+
+    The limit is exact: a sketch brackets it closely, and only the totals inside
+    the bracket are put in order.
+    """
+    seconds = [F.coalesce(F.col(c), F.lit(0.0)) for c in (
+        "header_extract_seconds", "gcs_read_seconds", "response_send_seconds", "db_insert_seconds")]
+    rows = timings.select("seq", "request_id", (seconds[0] + seconds[1] + seconds[2] + seconds[3]).alias("total_seconds"), "db_insert_seconds")
+    wanted = -(-int(round(share * 10**9)) * rows.count() // 10**9)
+    low, high = rows.agg(F.percentile_approx("total_seconds", [max(share - 5e-5, 0.0), min(share + 5e-5, 1.0)], 100_000)).first()[0] or (0.0, 0.0)
+    below = rows.where(F.col("total_seconds") < low).count()
+    totals = rows.where(F.col("total_seconds").between(low, high)).groupBy("total_seconds").agg(F.count(F.lit(1)).alias("n"))
+    reached = F.sum("n").over(Window.orderBy("total_seconds")) + below
+    limit = totals.withColumn("reached", reached).where(F.col("reached") >= wanted).agg(F.min("total_seconds")).first()[0]
+    slow = rows.where(F.col("total_seconds") > F.lit(limit))
+    outcome = classified.select(F.col("id").alias("request_id"), "status_code", "requested_file")
+    return slow.join(outcome, "request_id", "left").select(
+        "seq", "request_id", "total_seconds", "db_insert_seconds", "status_code", "requested_file")
+
+
 def timing_by_status(timings: DataFrame, statuses: DataFrame) -> DataFrame:
     """``(status_code, stage, request_count, total_seconds, mean_seconds)``.
 

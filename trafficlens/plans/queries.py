@@ -398,6 +398,11 @@ def timing_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return timings.timing_by_status(_timings(spark, data_dir), statuses)
 
 
+def slow_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests slower than 99% of all, with their outcome and requested file."""
+    return timings.slow_requests(_timings(spark, data_dir), _classified(spark, data_dir))
+
+
 def approx_stage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """(stage, quantile, seconds): sketch-based median, 90th and 99th percentile per stage."""
     return timings.approx_stage_quantiles(_timings(spark, data_dir))
