@@ -11,7 +11,9 @@ from trafficlens.operators.alerts import audit_lines
 from trafficlens.operators.models import TargetProfile, _quotas, fit_income_tree, predict_income
 from trafficlens.operators.requests import iso_utc
 from trafficlens.operators.timings import slow_requests
+from trafficlens.session import build_session
 from trafficlens.sources.files import scan_pages
+from trafficlens.sources.generate import generate_corpus
 from trafficlens.sources.sinks import read_csv, write_csv
 
 
@@ -78,3 +80,20 @@ def test_slow_requests_exceed_the_exact_limit(spark):
     got = {(r.seq, r.total_seconds, r.status_code, r.requested_file) for r in slow_requests(timings, classified).collect()}
     assert got == {(199, 199.0, None, None), (200, 200.0, 404, "a.html")}
     assert slow_requests(timings.limit(0), classified).count() == 0
+
+
+def test_generated_pages_have_parsable_links(spark):
+    pages = generate_corpus(spark, num_pages=50, max_links=9)
+    links = graph.extract_links(pages)
+    assert pages.count() == 50 and 0 < links.count() < 50 * 9
+    assert links.where("target < 0 OR target >= 50").count() == 0
+
+
+def test_a_submitted_session_keeps_its_settings(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "333")
+    try:
+        build_session(master=None)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "333"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

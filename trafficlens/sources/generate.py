@@ -1,8 +1,7 @@
 """Synthetic page corpus for exercising the link job at a chosen size.
 
 Page p gets k links, k uniform in [0, max_links), each to a page uniform in
-[0, num_pages); every link is preceded by a filler paragraph, and the page
-has a fixed HTML header and footer.  Choices come from a seeded 64-bit hash
+[0, num_pages).  A page is a title and a list of its links.  Choices come from a seeded 64-bit hash
 of (seed, page, slot), so the corpus is the same for a seed however Spark
 partitions it, and every page is generated by its own row in parallel.
 """
@@ -12,16 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Page layout of a generated page: header, then per link a filler paragraph and
-# the anchor, then the footer.
-PAGE_HEADER = "<!DOCTYPE html>\n<html>\n<body>\n"
-PAGE_FOOTER = "</body>\n</html>\n"
-LINK_BEFORE = '<a HREF="'
-LINK_AFTER = '.html"> This is a link </a>\n<p>\n'
-FILLER = ("Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut "
-          "labore et dolore magna aliqua.\n<p>\n")
-
-
 def generate_corpus(spark: SparkSession, num_pages: int = 10000, max_links: int = 250, seed: int = 0,
                     num_partitions: int | None = None) -> DataFrame:
     """``(page_id, html)`` for ``num_pages`` generated pages."""
@@ -33,9 +22,8 @@ def generate_corpus(spark: SparkSession, num_pages: int = 10000, max_links: int
     slots = F.when(count > 0, F.sequence(F.lit(1).cast("bigint"), count)).otherwise(
         F.array().cast("array<bigint>"))
     targets = F.transform(slots, lambda i: F.pmod(F.xxhash64(F.lit(seed), F.col("page_id"), i), F.lit(num_pages)))
-    anchors = F.transform(targets, lambda t: F.concat(F.lit(FILLER), F.lit(LINK_BEFORE), t.cast("string"),
-                                                      F.lit(LINK_AFTER)))
-    html = F.concat(F.lit(PAGE_HEADER), F.array_join(anchors, ""), F.lit(PAGE_FOOTER))
+    items = F.transform(targets, lambda t: F.format_string('<li><a href="%d.html">page %d</a></li>', t, t))
+    html = F.concat(F.format_string("<title>page %d</title><ul>", "page_id"), F.array_join(items, ""), F.lit("</ul>"))
     return pages.select("page_id", html.alias("html"))
 
 
