@@ -98,7 +98,7 @@ def linked_within(left: list[np.ndarray], right: list[np.ndarray], percent: int)
         rows, columns = new_rows, new_columns
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text",
+def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
                     block_shingles: int = 250_000) -> DataFrame:
     """One row per document: id, n_shingles, component_id and ``kept``.
 
@@ -109,7 +109,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     alone.  Rows that repeat an id share its component; rows without an id are
     never linked.  Ids must be integers.
 
-    A pair at the threshold is found with a probability above 0.999999.
+    A pair is found with a probability of 0.99995 at a similarity of 0.8, and above 0.999999 from 0.85 on.
     """
     checkpoint_root(docs.sparkSession)
 

@@ -30,7 +30,7 @@ def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.85 or more, and which one stays."""
-    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
 
 
 def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
