@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.text import SQL_WHITESPACE_CLASS, parse_ascii_int
+from trafficlens.schemas import REQUEST_LOGS
 
 FACT_COLUMNS = ["id", "client_ip", "gender", "age", "income", "is_banned", "time_of_day",
                 "requested_file", "request_time"]
@@ -21,6 +22,22 @@ def _blank(col: str) -> F.Column:
     return F.coalesce(F.col(col), F.lit(""))
 
 
+def merge_logs(*logs: DataFrame) -> DataFrame:
+    """Request logs of either column layout as one log.
+
+    A log may have the columns ``age`` (a number) and ``income`` where others
+    have ``age_group`` and ``income_group``.
+    """
+    merged = None
+    for log in logs:
+        for old, new in (("age", "age_group"), ("income", "income_group")):
+            if new not in log.columns:
+                log = log.withColumn(new, F.col(old).cast("string"))
+        log = log.select(*REQUEST_LOGS.fieldNames())
+        merged = log if merged is None else merged.unionByName(log)
+    return merged
+
+
 def ip_country_conflicts(log: DataFrame) -> DataFrame:
     """``(client_ip, country_count, countries, first_country)`` for IPs logged with
     two or more distinct countries (compared exactly; null IPs or countries ignored).
@@ -38,9 +55,13 @@ def ip_country_conflicts(log: DataFrame) -> DataFrame:
 
 
 def new_dimension_rows(log: DataFrame, dimension: DataFrame) -> DataFrame:
-    """``(client_ip, country)`` for log IPs missing from ``dimension``."""
-    firsts = log.select(_blank("client_ip").alias("client_ip"), _blank("country").alias("country"), "id") \
-        .groupBy("client_ip").agg(F.min_by("country", "id").alias("country"))
+    """``(client_ip, country)`` for log IPs missing from ``dimension``.
+
+    The log is first reduced to the smallest id per IP and country, which needs
+    no sorting; the first country is then picked from that small table.
+    """
+    pairs = log.groupBy(_blank("client_ip").alias("client_ip"), _blank("country").alias("country")).agg(F.min("id").alias("id"))
+    firsts = pairs.groupBy("client_ip").agg(F.min_by("country", "id").alias("country"))
     return firsts.join(dimension.select("client_ip"), "client_ip", "left_anti")
 
 
@@ -75,7 +96,7 @@ def load_requests(log: DataFrame, dimension: DataFrame, existing: DataFrame | No
 
 
 def training_set(facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Fact rows with their IP's dimension country."""
+    """Fact rows with their IP's dimension country; rows whose IP is not in the dimension are left out."""
     return facts.join(dimension.select("client_ip", "country"), "client_ip", "inner").select(
         "id", "client_ip", "country", "gender", "age", "income", "is_banned", "time_of_day",
         "requested_file", "request_time")

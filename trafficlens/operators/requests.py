@@ -192,6 +192,18 @@ def forbidden_events(classified: DataFrame) -> DataFrame:
         "payload", F.to_json(F.struct("country", "path", "object_name", "timestamp")))
 
 
+def alert_messages(classified: DataFrame) -> DataFrame:
+    """The events as messages for consumers: ``message_id``, ``publish_time`` and ``data``, the payload's bytes.
+
+    A time without a fraction of a second is written without one.
+    """
+    events = forbidden_events(classified)
+    time = F.regexp_replace("timestamp", r"\.0+\+", "+")
+    return events.select(
+        F.col("id").cast("string").alias("message_id"), F.substring("timestamp", 1, 26).cast("timestamp_ntz").alias("publish_time"),
+        F.to_json(F.struct("country", "path", "object_name", time.alias("timestamp"))).cast("binary").alias("data"))
+
+
 # ---------------------------------------------------------------- SQL statements of the request job
 # DuckDB SQL over tables named ``http_requests`` and ``site_objects``.
 

@@ -7,12 +7,14 @@ both read from that staging, so no model is scored twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.functions.text import parse_ascii_int
 from trafficlens.operators import models
 from trafficlens.sources.sinks import read_csv, write_csv
 
@@ -129,3 +131,44 @@ def run_model_training(spark: SparkSession, training: DataFrame, out_dir: str, s
     accuracy = _stage(spark, accuracy_table(country, income, rows), f"{out}/_staging/accuracy")
     export_metrics(metric_lines(accuracy), f"{out}/metrics")
     return ModelRun(country, income, accuracy)
+
+
+def income_feature_study(spark: SparkSession, training: DataFrame, out_dir: str, feature_lists: Mapping[str, Sequence[str]] | None = None,
+                         seed: int = 42) -> DataFrame:
+    """``(left_out, test_rows, correct_rows, accuracy)``: how the income tree does with each list of features.
+
+    ``feature_lists`` names the lists; by default all features as ``(none)``,
+    and for each feature the list without it.  All trees share one split.  The
+    test predictions of each list go to ``out_dir`` as CSV.
+    """
+    every = models.INCOME_FEATURES
+    lists = feature_lists or {"(none)": every} | {f: [g for g in every if g != f] for f in every}
+    out = out_dir.rstrip("/")
+    training = _stage(spark, training, f"{out}/_staging/training_set")
+    train, test, _ = models.split_rows(training, "income", seed, _stager(spark, f"{out}/_staging/split"))
+    rows = []
+    for name, features in lists.items():
+        tree = models.fit_income_tree(train, "income", seed=seed, features=features)
+        predictions = _stage(spark, models.predict_income(tree, test), f"{out}/_staging/without={name}")
+        write_csv(predictions.select(*INCOME_CSV_COLUMNS), f"{out}/predictions/without={name}")
+        counts = models.accuracy_counts(predictions, "actual_income", "predicted_income").first()
+        rows.append((name, counts["test_rows"], counts["correct"], counts["correct"] / counts["test_rows"]))
+    return spark.createDataFrame(rows, "left_out string, test_rows long, correct_rows long, accuracy double")
+
+
+def score_requests(spark: SparkSession, training: DataFrame, requests: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
+    """``(id, client_ip, predicted_country, predicted_income)`` for new requests, given as rows of the request log.
+
+    Both models are fitted on the whole training set, saved below ``out_dir``
+    and read back for scoring.  The income tree gets the predicted country.
+    """
+    out = out_dir.rstrip("/")
+    training = _stage(spark, training, f"{out}/_staging/training_set")
+    for target in ("country", "income"):
+        models.require_trainable(models.collect_profile(training, target))
+    lookup = _stage(spark, models.fit_country_lookup(training), f"{out}/country_model")
+    models.fit_income_tree(training, "income", seed=seed).write().overwrite().save(f"{out}/income_model")
+    tree = PipelineModel.load(f"{out}/income_model")
+    located = models.add_country(requests.withColumn("age", parse_ascii_int(F.col("age_group"), "int")), lookup)
+    scored = tree.transform(models.income_features(located.withColumn("country", F.col("predicted_country"))))
+    return scored.select("id", "client_ip", "predicted_country", F.col("_predicted").alias("predicted_income"))

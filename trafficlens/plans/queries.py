@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from trafficlens.functions import requests as rf
 from trafficlens.functions.text import grouping_key, header_lookup, header_names, header_value
-from trafficlens.operators import degree_stats, graph, models, normalize, reports, timings
+from trafficlens.operators import degree_stats, graph, models, normalize, reports, site_audit, timings, visits
 from trafficlens.operators import requests as rq
 from trafficlens.operators.alerts import audit_lines as _audit_lines
 from trafficlens.operators.alerts import duplicate_json_keys_last_wins
@@ -28,7 +28,12 @@ from trafficlens.schemas import REQUEST_LOGS
 from trafficlens.session import new_run_dir
 from trafficlens.sources.sinks import insert_if_absent, read_table_at
 from trafficlens.sources.tables import read_table
-from trafficlens.streaming.alerts import read_alert_stream, start_audit_log_stream, start_forbidden_alert_stream
+from trafficlens.streaming.alerts import (
+    read_alert_stream,
+    start_alert_message_stream,
+    start_audit_log_stream,
+    start_forbidden_alert_stream,
+)
 from trafficlens.streaming.requests import read_request_stream, start_request_logging_stream
 from trafficlens.streaming.timings import read_timing_stream, start_stage_timing_stream
 
@@ -137,6 +142,18 @@ def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.reciprocal_links(_links_edges(spark, data_dir)[2])
 
 
+def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, clicks): fewest clicks from the start page to every page, null where no links lead."""
+    pages, edges = _staged_edges(spark, data_dir, "click_depth")
+    return site_audit.click_depth(edges, pages)
+
+
+def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's stored file, clicks from the start page, links to it, rank, requests and failures."""
+    pages, edges = _staged_edges(spark, data_dir, "page_audit")
+    return site_audit.page_audit(edges, pages, _objects(spark, data_dir), _log(spark, data_dir))
+
+
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """(place, page_id, rank): the five best pages by PageRank (mass rule)."""
     return _top_pages(pagerank(spark, data_dir))
@@ -275,6 +292,16 @@ def audit_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(f"{out}/log").select(F.col("value").alias("line"))
 
 
+def alert_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish alerts for refused requests, consume these messages and return the audit log kept of them."""
+    out = new_run_dir(spark, "alert_delivery")
+    stream = read_request_stream(spark, data_dir, glob="http_requests.parquet")
+    _run_stream(start_alert_message_stream(spark, stream, _objects(spark, data_dir), f"{out}/messages", f"{out}/published"))
+    with duplicate_json_keys_last_wins(spark):
+        _run_stream(start_audit_log_stream(spark, read_alert_stream(spark, f"{out}/messages"), f"{out}/log", f"{out}/consumed"))
+    return spark.read.text(f"{out}/log").select(F.col("value").alias("line"))
+
+
 # ---------------------------------------------------------------- reports
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,6 +353,11 @@ def requests_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.requests_by_hour(_log(spark, data_dir))
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per client IP, with their length, requests, failures, and first and last file."""
+    return visits.visitor_sessions(_log(spark, data_dir))
+
+
 def top_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """(place, requested_file, request_count): the ten most requested files not found."""
     return reports.top_missing_files(_log(spark, data_dir))
@@ -363,13 +395,15 @@ def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five busiest country groups of the raw requests.
 
-    Distinct ids are counted per exact spelling (a partial aggregate on
-    (country, id) and a count), spellings are folded into groups, and the top
-    five are taken; the counts are exact, so the estimate has no error.
+    Copies of a request count once: each exact spelling gets a sketch of its
+    distinct ids, and the sketches of a group's spellings are merged.  With
+    2^21 registers the standard error is below 0.1% of a group's count, and no
+    id is shuffled.
     """
     raw = _raw(spark, data_dir).select("id", header_value("headers", "X-country").alias("country"))
-    per_spelling = raw.distinct().groupBy("country").agg(F.count(F.lit(1)).alias("request_count"))
-    counts = reports.fold_spellings(per_spelling, "country", ["request_count"])
+    per_spelling = raw.groupBy("country").agg(F.hll_sketch_agg("id", 21).alias("ids"))
+    counts = per_spelling.groupBy(grouping_key("country").alias("_k")).agg(
+        F.min("country").alias("country"), F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("request_count"))
     order = [F.col("request_count").desc(), F.col("country").asc_nulls_first()]
     best = counts.orderBy(*order).limit(5)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("place"),
@@ -450,7 +484,7 @@ def log_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def _training_df(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     dimension = normalize.load_ip_addresses(log, _known_ips(spark, data_dir))
-    return normalize.training_set(normalize.load_requests(log, dimension), dimension)
+    return normalize.training_set(normalize.fact_rows(log), dimension)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,3 +577,14 @@ def export_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """(name, value) read back from the four metric lines."""
     _, out = _model_run(spark, data_dir, "export_metrics")
     return mt.read_metrics(spark, f"{out}/metrics")
+
+
+def income_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(left_out, test_rows, correct_rows, accuracy) of the income tree with all features and without each one."""
+    return mt.income_feature_study(spark, _training_df(spark, data_dir), new_run_dir(spark, "income_feature_study"))
+
+
+def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, client_ip, predicted_country, predicted_income) of every raw request, by models fitted on the stored log."""
+    requests = rq.enrich_requests(_raw(spark, data_dir))
+    return mt.score_requests(spark, _training_df(spark, data_dir), requests, new_run_dir(spark, "score_requests"))

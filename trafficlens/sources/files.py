@@ -1,27 +1,88 @@
 """Folder scanners: a page corpus of ``<id>.html`` files and a bucket of stored objects.
 
-Spark's file readers leave zero-byte files out of their scans, but the file
-index still lists them.  Both scanners therefore read the non-empty files
-with the file readers and add the empty ones back from the listing.  The
-listing is the one Spark's driver already holds for any file source; for
-corpora of billions of files, point the scanners at a manifest table instead.
+Spark's own file readers skip empty files and names that begin with ``_`` or
+``.``, and take folders named ``key=value`` for partitions.  A site may have
+all of these, so both scanners list the folders themselves: one job per level,
+one row per folder.  The listing stays a table; its files are then read in
+tasks of even size.  Storage is reached with ``pyarrow.fs``.
 """
 
 from __future__ import annotations
 
-import os
-from urllib.parse import unquote, urlparse
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+from trafficlens.session import checkpoint_root
+
+_TASK_BYTES = 128 << 20
+_BATCH_BYTES, _BATCH_FILES = 16 << 20, 1_000
+
+
+def _open(location: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a local path or a URI; Hadoop writes local ones with a single slash."""
+    if location.startswith("file:/") and not location.startswith("file://"):
+        location = location[len("file:"):]
+    return fs.FileSystem.from_uri(location)
+
+
+def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """``(path, length)`` of the files in ``root``, and with ``recursive`` of those in all its subfolders."""
+    checkpoint_root(spark)
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _open(root)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = system.get_file_info(fs.FileSelector(folder))
+                yield pa.RecordBatch.from_pydict({
+                    "path": pa.array([i.path for i in found], pa.string()),
+                    "length": pa.array([i.size or 0 for i in found], pa.int64()),
+                    "is_folder": pa.array([i.type == fs.FileType.Directory for i in found], pa.bool_())})
+
+    folders = spark.createDataFrame([(_open(root)[1].rstrip("/") or "/",)], "path string")
+    files = None
+    while True:
+        found = folders.mapInArrow(children, "path string, length long, is_folder boolean").checkpoint()
+        level = found.where("NOT is_folder").select("path", "length")
+        files = level if files is None else files.unionByName(level)
+        if not recursive or found.where("is_folder").isEmpty():
+            return files
+        folders = found.where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism)
+
+
+def read_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """``files`` (path, length) with ``content``, the bytes of each file."""
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _open(root)
+        rows: list[tuple[str, bytes]] = []
+
+        def batch_of_rows() -> pa.RecordBatch:
+            paths, data = zip(*rows)
+            return pa.RecordBatch.from_pydict({"path": pa.array(paths, pa.string()), "length": pa.array(map(len, data), pa.int64()),
+                                               "content": pa.array(data, pa.binary())})
+
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with system.open_input_stream(path) as stream:
+                    rows.append((path, stream.read()))
+                if len(rows) >= _BATCH_FILES or sum(len(data) for _, data in rows) >= _BATCH_BYTES:
+                    yield batch_of_rows()
+                    rows.clear()
+        if rows:
+            yield batch_of_rows()
+
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total // _TASK_BYTES + 1)
+    return files.repartition(tasks, "path").mapInArrow(contents, "path string, length long, content binary")
 
 
 def _page_id_from_file_name(name: Column) -> Column:
     """Integer stem of '<id>.html'; a non-integer stem fails the job with the file name."""
-    stem = F.regexp_extract(name, r"^(.*)\.html$", 1)
+    stem = F.regexp_extract(name, r"(?s)^(.*)\.html$", 1)
     page_id = F.when(stem.rlike(r"^[+-]?[0-9]+$"), stem.try_cast("long"))
     return F.when(
         page_id.isNull(),
@@ -29,11 +90,6 @@ def _page_id_from_file_name(name: Column) -> Column:
     ).otherwise(page_id)
 
 
-def _listed_files(df: DataFrame) -> list[str]:
-    """Decoded paths (no scheme) of every file the source lists, empty files included."""
-    return [unquote(urlparse(uri).path) for uri in df.inputFiles()]
-
-
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<id>.html`` files directly inside ``folder`` into ``(page_id, html)``.
 
@@ -41,50 +97,18 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     UTF-8 become U+FFFD; a zero-byte file gives a page with html ''.  A file
     name whose stem is not an integer fails the job with a clear error.
     """
-    # Subfolders are listed too and then left out: otherwise one named like key=value would be taken for a partition.
-    direct = F.regexp_replace(F.url_decode(F.regexp_replace(F.regexp_replace(
-        F.col("_metadata.file_path"), _SCHEME, ""), r"\+", "%2B")), r"/[^/]*$", "") == _root_path(folder)
-    text = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
-    pages = text.where(direct).select(
-        _page_id_from_file_name(F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))).alias("page_id"),
-        F.make_valid_utf8(F.col("value")).alias("html"),
-    )
-    # Zero-byte files: listed by the file index, skipped by the scan.
-    listed = spark.createDataFrame([(os.path.basename(p),) for p in _listed_files(text) if os.path.dirname(p) == _root_path(folder)],
-                                   T.StructType([T.StructField("file_name", T.StringType())]))
-    non_empty = (spark.read.format("binaryFile").option("pathGlobFilter", "*.html").option("recursiveFileLookup", "true").load(folder)
-                 .where(F.regexp_replace(F.regexp_replace("path", _SCHEME, ""), r"/[^/]*$", "") == _root_path(folder))
-                 .select(F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name")))
-    empty = (listed.join(non_empty, "file_name", "left_anti")
-             .select(_page_id_from_file_name(F.col("file_name")).alias("page_id"), F.lit("").alias("html")))
-    return pages.unionByName(empty)
-
-
-def _root_path(root: str) -> str:
-    parsed = urlparse(root)
-    path = parsed.path if parsed.scheme and len(parsed.scheme) > 1 else os.path.abspath(root)
-    return path.rstrip("/")
+    files = list_files(spark, folder, recursive=False).where(F.col("path").endswith(".html"))
+    return read_files(spark, folder, files).select(
+        _page_id_from_file_name(F.substring_index("path", "/", -1)).alias("page_id"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
 
 
 def scan_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` (all subfolders) as ``(object_name, length, content)``.
+    """Every file below ``root`` (all subfolders, whatever their names) as ``(object_name, length, content)``.
 
     ``object_name`` is the path relative to ``root`` with '/' separators, with
     case, spaces and accents kept.  Zero-byte files appear with empty content.
     """
-    prefix = _root_path(root) + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = F.regexp_replace(F.col("path"), _SCHEME, "")
-    objects = files.select(
-        F.substring(rel, len(prefix) + 1, 1 << 30).alias("object_name"),
-        F.col("length"),
-        F.col("content"),
-    )
-    listed = spark.createDataFrame(
-        [(p[len(prefix):],) for p in _listed_files(files) if p.startswith(prefix)],
-        T.StructType([T.StructField("object_name", T.StringType())]),
-    )
-    empty = (listed.join(objects.select("object_name"), "object_name", "left_anti")
-             .select("object_name", F.lit(0).cast("long").alias("length"),
-                     F.lit(b"").cast("binary").alias("content")))
-    return objects.unionByName(empty)
+    prefix = _open(root)[1].rstrip("/") + "/"
+    return read_files(spark, root, list_files(spark, root)).select(
+        F.substring("path", len(prefix) + 1, 1 << 30).alias("object_name"), "length", "content")

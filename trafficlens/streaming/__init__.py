@@ -11,12 +11,14 @@ For very long-running streams set
 the de-duplication state lives on disk rather than in executor memory.
 """
 
-from trafficlens.streaming.alerts import start_audit_log_stream, start_forbidden_alert_stream
+from trafficlens.streaming.alerts import read_alert_stream, start_alert_message_stream, start_audit_log_stream, start_forbidden_alert_stream
 from trafficlens.streaming.requests import read_request_stream, start_request_logging_stream
 from trafficlens.streaming.timings import start_stage_timing_stream
 
 __all__ = [
+    "read_alert_stream",
     "read_request_stream",
+    "start_alert_message_stream",
     "start_audit_log_stream",
     "start_forbidden_alert_stream",
     "start_request_logging_stream",
