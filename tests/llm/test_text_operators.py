@@ -81,7 +81,8 @@ def test_exact_copies(spark, docs, texts, none):
     assert exact_copies.drop_copies(none).columns == none.columns and exact_copies.mark_copies(none).count() == 0
 
 
-def test_near_duplicates_match_brute_force(docs, texts, none):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_brute_force(docs, texts, none, percent):
     sets = {}
     for i, t in texts.items():
         w = (t or "").encode().lower().split()
@@ -90,9 +91,9 @@ def test_near_duplicates_match_brute_force(docs, texts, none):
     for _ in sets:
         for i, a in sets.items():
             for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs, block_shingles=300).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs, percent, block_shingles=300).collect()}
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
     assert near_duplicates.near_duplicates(none).count() == 0
 
