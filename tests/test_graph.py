@@ -46,7 +46,7 @@ def test_edges_keep_repeats_and_self_links_and_drop_outside_targets(spark):
     assert edges == [(0, 0), (0, 1), (0, 1)]
     ext = graph.external_links(graph.extract_links(pages), pages).collect()
     assert [tuple(r) for r in ext] == [(7, 1, 1)]
-    weights = sorted(tuple(r) for r in graph.edge_weights(_edges_of(spark, pages)).collect())
+    weights = sorted(tuple(r) for r in graph.edge_weights(graph.extract_links(pages), pages).collect())
     assert weights == [(0, 0, 1), (0, 1, 2)]
 
 
@@ -56,7 +56,7 @@ def test_degrees_backlinks_and_dangling_pages(spark):
     e = _edges_of(spark, pages)
     deg = {r.page_id: (r.out_degree, r.in_degree) for r in graph.degrees(e, pages).collect()}
     assert deg == {0: (3, 1), 1: (2, 3), 2: (2, 2), 3: (0, 1)}
-    back = {r.page_id: r.sources for r in graph.backlinks(e, pages).collect()}
+    back = {r.page_id: r.sources for r in graph.backlinks(graph.extract_links(pages), pages).collect()}
     assert back == {0: [2], 1: [0, 0, 1], 2: [0, 1], 3: [2]}
     dangling = [tuple(r) for r in graph.dangling_pages(graph.degrees(e, pages)).collect()]
     assert dangling == [(3, 1)]
@@ -64,7 +64,7 @@ def test_degrees_backlinks_and_dangling_pages(spark):
 
 def test_backlinks_of_an_unlinked_page_is_empty(spark):
     pages = _graph_pages(spark, 2, [(0, 0)])
-    back = {r.page_id: r.sources for r in graph.backlinks(_edges_of(spark, pages), pages).collect()}
+    back = {r.page_id: r.sources for r in graph.backlinks(graph.extract_links(pages), pages).collect()}
     assert back == {0: [0], 1: []}
 
 
@@ -157,7 +157,7 @@ def test_top_pages_rounds_before_ranking_and_breaks_ties_by_id(spark):
 
 def test_reciprocal_links(spark):
     pages = _graph_pages(spark, 4, [(0, 1), (0, 1), (1, 0), (1, 2), (2, 2), (3, 0), (0, 3), (2, 3)])
-    got = sorted(tuple(r) for r in graph.reciprocal_links(_edges_of(spark, pages)).collect())
+    got = sorted(tuple(r) for r in graph.reciprocal_links(graph.extract_links(pages)).collect())
     assert got == [(0, 1, 2, 1), (0, 3, 1, 1)]
 
 

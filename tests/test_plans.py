@@ -55,3 +55,16 @@ def test_object_lookup_never_reads_object_contents(spark, folder):
 def test_degree_statistics_scan_only_page_ids_and_html(spark, folder):
     plan = _plan(q.degree_summary(spark, folder))
     assert set(_read_schemas(plan)) <= {"struct<page_id:bigint,html:string>", "struct<page_id:bigint>"}
+
+
+def test_links_are_counted_before_they_meet_the_page_ids(spark, folder):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for fn in (q.edge_weights, q.backlinks, q.external_links):
+            nodes = re.findall(r"^\((\d+)\) (\w+)", _plan(fn(spark, folder)), re.M)
+            joins = [int(n) for n, name in nodes if name.endswith("Join")]
+            counts = [int(n) for n, name in nodes if name.endswith("Aggregate")]
+            assert len(joins) == 1 and counts and max(counts) < joins[0], fn.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

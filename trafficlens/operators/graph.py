@@ -34,9 +34,20 @@ def build_edges(links: DataFrame, pages: DataFrame) -> DataFrame:
             .select(F.col("page_id").alias("src"), F.col("target").alias("dst")))
 
 
-def edge_weights(edges: DataFrame) -> DataFrame:
-    """``(src, dst, weight)``: one row per ordered pair with its number of edges."""
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+def _counted_links(links: DataFrame) -> DataFrame:
+    """``(src, dst, weight)``: one row per page and link target, which need not be a page."""
+    return (links.groupBy(F.col("page_id").alias("src"), F.col("target").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("weight")))
+
+
+def edge_weights(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(src, dst, weight)``: one row per ordered pair of pages with its number of edges.
+
+    Links are counted before they meet the page ids, and nothing is grouped
+    after that join, so Spark can split it where one target has very many links.
+    """
+    return _counted_links(links).join(vertices(pages).withColumnRenamed("id", "dst"), "dst", "left_semi").select(
+        "src", "dst", "weight")
 
 
 def degrees(edges: DataFrame, pages: DataFrame) -> DataFrame:
@@ -55,21 +66,21 @@ def degrees(edges: DataFrame, pages: DataFrame) -> DataFrame:
             .agg(F.sum("o").cast("long").alias("out_degree"), F.sum("i").cast("long").alias("in_degree")))
 
 
-def backlinks(edges: DataFrame, pages: DataFrame) -> DataFrame:
-    """``(page_id, sources)``: sorted sources of every edge into the page, repeats kept.
+def backlinks(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(page_id, sources)``: sorted sources of every edge into the page, repeats kept, [] when none.
 
-    Repeated edges are first collapsed to (source, count) pairs, so the list
-    that has to be built per page is at most one entry per distinct source.
+    Repeated links are first collapsed to (source, count) pairs and those to one
+    list per target, so a target meets the page ids as a single row.  That row
+    must fit into a task's memory: it holds every source of the page.
     """
-    pairs = edge_weights(edges).select(
-        F.col("dst").alias("page_id"), F.struct("src", "weight").alias("pair"))
-    zeros = pages.select("page_id", F.lit(None).cast("struct<src:bigint,weight:bigint>").alias("pair"))
-    grouped = pairs.unionByName(zeros).groupBy("page_id").agg(F.collect_list("pair").alias("pairs"))
+    lists = (_counted_links(links).groupBy(F.col("dst").alias("page_id"))
+             .agg(F.collect_list(F.struct("src", "weight")).alias("pairs")))
     expanded = F.flatten(F.transform(
         F.array_sort(F.col("pairs")),
         lambda p: F.array_repeat(p["src"], p["weight"].cast("int")),
     ))
-    return grouped.select("page_id", expanded.alias("sources"))
+    return pages.select("page_id").join(lists, "page_id", "left").select(
+        "page_id", F.coalesce(expanded, F.array().cast("array<bigint>")).alias("sources"))
 
 
 def dangling_pages(degree_table: DataFrame) -> DataFrame:
@@ -208,13 +219,14 @@ FROM ({PAGERANK_SQL}) ORDER BY round(rank, 9) DESC, page_id LIMIT 5
 """
 
 
-def reciprocal_links(edges: DataFrame) -> DataFrame:
+def reciprocal_links(links: DataFrame) -> DataFrame:
     """``(page_a, page_b, weight_ab, weight_ba)``: page pairs (a < b) linking each other.
 
-    The weighted edge table is joined with itself on the reversed pair, an
-    equi-join on (src, dst) keys, so no pairs are generated beyond the edges.
+    The counted links are joined with themselves on the reversed pair, an
+    equi-join on (src, dst) keys, so no pairs are generated beyond the links.
+    A target that links back is a page, so the page ids aren't needed.
     """
-    w = edge_weights(edges)
+    w = _counted_links(links)
     back = w.select(F.col("src").alias("dst"), F.col("dst").alias("src"), F.col("weight").alias("weight_ba"))
     both = w.where(F.col("src") < F.col("dst")).join(back, ["src", "dst"])
     return both.select(F.col("src").alias("page_a"), F.col("dst").alias("page_b"),

@@ -76,13 +76,14 @@ def build_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """(src, dst, weight): one row per ordered page pair with its number of edges."""
-    return graph.edge_weights(_links_edges(spark, data_dir)[2])
+    pages, links, _ = _links_edges(spark, data_dir)
+    return graph.edge_weights(links, pages)
 
 
 def backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """(page_id, sources): sorted sources of every edge into each page, repeats kept, [] when none."""
-    pages, _, edges = _links_edges(spark, data_dir)
-    return graph.backlinks(edges, pages)
+    pages, links, _ = _links_edges(spark, data_dir)
+    return graph.backlinks(links, pages)
 
 
 def degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def pagerank_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page pairs that link to each other, with the number of links each way."""
-    return graph.reciprocal_links(_links_edges(spark, data_dir)[2])
+    return graph.reciprocal_links(_links_edges(spark, data_dir)[1])
 
 
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
