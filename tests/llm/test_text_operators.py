@@ -256,11 +256,28 @@ def test_conversations_round_trip_within_the_budget(spark):
         assert r.loss == "".join(b for a, b in talk if a == "assistant")
     assert not talks
     assert all(len(r.text.encode()) <= 4 * 200 or r.n_turns == 1 for r in windows.collect())
-    assert chat_windows.conversation_digests(turns.limit(0)).count() == 0
-    one = chat_windows.conversation_digests(turns.where("conv_id = 3")).first()
+    assert chat_windows.conversation_digests(turns.limit(0), tokenizer_file("byte_bpe_50k.json")).count() == 0
+    one = chat_windows.conversation_digests(turns.where("conv_id = 3"), tokenizer_file("byte_bpe_50k.json")).first()
     assert len(one.turns_sha256) == len(hashlib.sha256(b"").hexdigest())
 
 
+def test_windows_never_have_more_real_tokens_than_the_budget(spark):
+    file, rng, rows = tokenizer_file("byte_bpe_50k.json"), random.Random(6), []
+    bits = ["the", " the", " of", "qu", "xk", "'s", "'ll", " ", "\n", "é", "漢", "12", "<|", "Th", *"etaoinshrdz"]
+    for conv in range(60):  # made-up turns of letters that merge badly, some nearly as long as the budget
+        for turn in range(8):
+            role = "system" if turn == 0 and conv % 2 else ("user", "assistant")[turn % 2]
+            rows.append((conv, turn, role, "".join(rng.choices(bits, k=rng.choice([5, 40, 150, 230])))))
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.format_conversations(turns, budget=400, history=100, tokens=chat_windows.most_tokens(F.col("piece"), file))
+    windows = windows.withColumn("most", chat_windows.most_tokens(F.col("text"), file)).collect()
+    whole = Tokenizer.from_file(file)
+    real = [len(whole.encode(r.text, add_special_tokens=False).ids) for r in windows]
+    assert all(n <= r.most for n, r in zip(real, windows))
+    assert all(r.most <= 400 or r.n_turns == 1 and r.n_repeated == 0 for r in windows)
+    assert any(r.n_repeated for r in windows) and sum(n <= 400 for n in real) > 0.9 * len(real)
+
+
 def test_mixing_meets_its_targets(spark, none):
     rows = [(i, "word " * 40, "en" if i % 5 else "de", "big" if i % 3 else "small", None) for i in range(6_000)]
     docs = spark.createDataFrame([*rows, (6_000, None, None, None, None)], SCHEMA)
