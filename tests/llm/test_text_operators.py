@@ -278,6 +278,12 @@ def test_windows_never_have_more_real_tokens_than_the_budget(spark):
     assert any(r.n_repeated for r in windows) and sum(n <= 400 for n in real) > 0.9 * len(real)
 
 
+def test_history_has_all_last_turns_that_fit_its_share(spark):
+    turns = spark.createDataFrame([(1, i, "user", "x") for i in range(40)], "conv_id long, turn long, role string, text string")
+    windows = chat_windows.format_conversations(turns, budget=20, history=5, tokens=F.lit(1)).orderBy("window").collect()
+    assert [r.n_repeated for r in windows] == [0, 5, 5] and [r.n_turns for r in windows] == [15, 15, 10]
+
+
 def test_mixing_meets_its_targets(spark, none):
     rows = [(i, "word " * 40, "en" if i % 5 else "de", "big" if i % 3 else "small", None) for i in range(6_000)]
     docs = spark.createDataFrame([*rows, (6_000, None, None, None, None)], SCHEMA)

@@ -81,10 +81,8 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("place", F.row_number().over(order))
     system = (F.col("place") == 1) & (F.col("role") == "system")
-    turn = F.struct("piece", "tokens", system.alias("system"))
     free = budget - history
     rows = (rows.withColumn("system", F.first(F.when(system, F.struct("piece", "tokens")), ignorenulls=True).over(so_far))
-            .withColumn("last", F.lag(turn, 1).over(order)).withColumn("second", F.lag(turn, 2).over(order))
             .withColumn("end", F.sum(F.when(system, 0).otherwise(F.col("tokens"))).over(so_far))
             .withColumn("characters", F.sum(F.length("piece").cast("long")).over(so_far) - F.length("piece")))
     room = F.greatest(F.lit(free) - F.coalesce("system.tokens", F.lit(0)), F.lit(budget // 8))
@@ -96,14 +94,10 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     alone = system & (F.col("tokens") > free - budget // 8)
     rows = rows.withColumn("window", F.when(alone, -1).otherwise(2 * stretch + crosses.cast("long")))
 
-    fits_last = F.col("last").isNotNull() & ~F.col("last.system") & (F.col("last.tokens") <= history)
-    fits_second = fits_last & F.col("second").isNotNull() & ~F.col("second.system") & (F.col("last.tokens") + F.col("second.tokens") <= history)
-    last_begin = F.col("begin") - F.col("last.tokens")
-    before = F.filter(F.array(
-        F.when(fits_second, F.struct((last_begin - F.col("second.tokens")).alias("begin"), F.col("second.piece").alias("piece"))),
-        F.when(fits_last, F.struct(last_begin.alias("begin"), F.col("last.piece").alias("piece")))), lambda t: t.isNotNull())
+    recent = Window.partitionBy("conv").orderBy("begin").rangeBetween(-history, -1)
+    rows = rows.withColumn("before", F.collect_list(F.when(~system, F.struct("begin", "piece"))).over(recent))
     windows = rows.groupBy("conv", "window").agg(
-        F.min_by(F.struct("place", "characters", "begin", "system", before.alias("before")), "place").alias("first"),
+        F.min_by(F.struct("place", "characters", "begin", "system", "before"), "place").alias("first"),
         F.sum("tokens").alias("tokens"),
         F.sort_array(F.collect_list(F.struct("place", "characters", "piece", "head", "body", "role"))).alias("turns"))
     nothing = F.expr("CAST(array() AS array<string>)")
