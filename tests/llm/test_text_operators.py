@@ -81,6 +81,19 @@ def test_exact_copies(spark, docs, texts, none):
     assert exact_copies.drop_copies(none).columns == none.columns and exact_copies.mark_copies(none).count() == 0
 
 
+def test_null_and_repeated_ids_cost_no_other_text(spark):
+    long = [prose(random.Random(i), 60) for i in range(5)]
+    near = long[0] + " end"
+    rows = [(None, long[0]), (7, long[0]), (None, long[1]), (None, long[2]), (None, long[2]), (4, long[3]), (4, long[3]), (4, long[4]), (5, long[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = exact_copies.drop_copies(docs)
+    want = {(7, long[0]), (None, long[1]), (None, long[2]), (4, long[3]), (5, long[4])}
+    assert left.columns == docs.columns and left.count() == 5 and {tuple(r) for r in left.collect()} == want
+    more = spark.createDataFrame([*rows, (4, near)], docs.schema)
+    left = near_duplicates.drop_near_duplicates(more)
+    assert left.columns == docs.columns and left.count() == 5 and {tuple(r) for r in left.collect()} == want
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_near_duplicates_match_brute_force(docs, texts, none, percent):
     sets = {}

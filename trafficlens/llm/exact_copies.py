@@ -31,9 +31,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.col(id_col).alias("_id"), text.alias("_text"),
                        F.struct(*[c.alias(n) for n, c in (carry or {"_none": F.lit(None).cast("int")}).items()]).alias("_carry"))
     rows = rows.withColumn("_length", F.octet_length("_text").cast("long"))
-    rows = _flag_shared(rows, "_length", F.lit(True), max_broadcast_keys)
+    rows = flag_shared(rows, "_length", F.lit(True), max_broadcast_keys)
     rows = rows.withColumn("_start", F.when(F.col("_shared"), F.xxhash64("_length", F.substring("_text", 1, prefix_chars))))
-    rows = _flag_shared(rows.drop("_shared"), "_start", F.col("_start").isNotNull(), max_broadcast_keys)
+    rows = flag_shared(rows.drop("_shared"), "_start", F.col("_start").isNotNull(), max_broadcast_keys)
     hashed = rows.select("_id", "_carry", F.when(F.col("_shared"), F.sha2("_text", 256)).alias("_hash")).checkpoint()
 
     single = hashed.where(F.col("_hash").isNull()).select(
@@ -47,7 +47,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         *[F.col("_carry")[name].alias(name) for name in carry or {}])
 
 
-def _flag_shared(rows: DataFrame, key: str, eligible: Column, max_keys: int) -> DataFrame:
+def flag_shared(rows: DataFrame, key: str, eligible: Column, max_keys: int) -> DataFrame:
     """Add ``_shared``: whether another eligible row has the same ``key``."""
     shared = (rows.where(eligible).groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
               .select(F.col(key).alias("_key")).checkpoint())
@@ -58,6 +58,22 @@ def _flag_shared(rows: DataFrame, key: str, eligible: Column, max_keys: int) ->
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``mark_copies`` drops; all columns stay as they are."""
-    dropped = mark_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row of ``docs`` for each text, with all columns; of equal texts the largest id stays, and one row if it is repeated.
+
+    Rows are told apart by id and text, so null and repeated ids cost no other text.
+    """
+    rows = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text")))
+    return keep_marked(rows, mark_copies(rows, "_key", text_col))
+
+
+def keep_marked(rows: DataFrame, marks: DataFrame, max_broadcast_keys: int = 500_000) -> DataFrame:
+    """``rows`` whose ``_key`` is ``kept`` in ``marks``, one for each key, without that column."""
+    counts = marks.groupBy("_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    odd = counts.where("NOT kept OR n > 1").select("_key", "kept").checkpoint()
+    rest = rows.join(odd, "_key", "left_anti")
+    repeated = odd.where("kept").select("_key")
+    n = repeated.count()
+    if n:
+        once = rows.join(F.broadcast(repeated) if n <= max_broadcast_keys else repeated, "_key", "left_semi")
+        rest = rest.unionByName(once.dropDuplicates(["_key"]))
+    return rest.drop("_key")

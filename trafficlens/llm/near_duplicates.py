@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from xxhash import xxh3_128_digest
 
 from trafficlens.llm.components import connected_components
+from trafficlens.llm.exact_copies import flag_shared, keep_marked
 from trafficlens.llm.words import mix, run_hashes, word_hashes
 from trafficlens.session import checkpoint_root
 
@@ -172,3 +173,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     found = worded.join(classes, "set_key").select("id", "n", "component_id").unionByName(alone)
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
+                         max_broadcast_keys: int = 500_000) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates; all columns stay as they are.
+
+    Rows with a null or repeated id are judged by their own text: they get a
+    key made from it, above 2^62, so that a document with an id of its own is
+    preferred to them.
+    """
+    checkpoint_root(docs.sparkSession)
+    rows = flag_shared(docs, id_col, F.col(id_col).isNotNull(), max_broadcast_keys)
+    from_text = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))), 2) + F.lit(1 << 62)
+    rows = rows.withColumn("_key", F.when(F.col(id_col).isNull() | F.col("_shared"), from_text).otherwise(F.col(id_col))).drop("_shared")
+    return keep_marked(rows, near_duplicates(rows, percent, "_key", text_col)).select(docs.columns)
