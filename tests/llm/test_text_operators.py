@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trafficlens.llm import chat_windows, exact_copies, mixing, near_duplicates, packing, private_data, quality_rules, repeated_passages
+from trafficlens.llm import chat_windows, exact_copies, mixing, near_duplicates, packing, private_data, quality_rules, queries, repeated_passages
 from trafficlens.llm import token_counts, toxicity
 from trafficlens.llm.components import connected_components
 
@@ -309,3 +309,10 @@ def test_mixing_meets_its_targets(spark, none):
         assert abs(sum(kept.values()) - 2_400) < 60
     assert mixed.count() == 6_001 and abs(mixed.where("sampled").count() - 2_400) < 150
     assert mixing.mix_documents(none, margins).count() == 0
+
+
+def test_mixture_weighs_documents_by_real_tokens(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    whole = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    got = {r.doc_id: r.n_tokens for r in queries.mixture_of_documents(spark, scratch).collect()}
+    assert got == {i: len(whole.encode(t or "", add_special_tokens=False).ids) for i, t in texts.items()}

@@ -67,6 +67,20 @@ def _encoder(definition: str) -> IdEncoder:
     return IdEncoder(definition)
 
 
+def add_token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
+    """``docs`` with the number of tokens that packing makes of each text, without an end token; a null text has 0."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = _encoder(definition.value)
+        for texts in batches:
+            yield pd.Series([len(encoder.encode(t)) // 4 if t else 0 for t in texts], dtype="int64")
+
+    return docs.withColumn(count_col, count(F.col(text_col)))
+
+
 def cut(ids: bytes, size: int) -> list[tuple[int, int, int, int]]:
     """(piece, start, length, crc32) of each piece of a document; only the first may be shorter than ``size``."""
     n = len(ids) // 4

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm import exact_copies, mixing, near_duplicates, packing, private_data, quality_rules, repeated_passages, token_counts, toxicity
+from trafficlens.session import checkpoint_root
 from trafficlens.sources.tables import table_path
 
 
@@ -22,10 +23,11 @@ def _tokenizer(name: str) -> str:
 
 def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to keep so that sources, languages and topics are mixed more evenly than they occur."""
-    docs = _table(spark, data_dir, "documents").select(
-        "doc_id", "source", "lang", mixing.topic_of(F.col("text")).alias("topic"), F.ceil(F.octet_length("text") / 4).alias("n_tokens"))
-    return mixing.mix_documents(docs, {name: F.col(name) for name in ("source", "lang", "topic")},
-                                tokens=F.coalesce(F.col("n_tokens"), F.lit(0)))
+    checkpoint_root(spark)
+    docs = packing.add_token_counts(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    # Kept, because it is read twice and encoding is what costs most.
+    docs = docs.select("doc_id", "source", "lang", mixing.topic_of(F.col("text")).alias("topic"), "n_tokens").checkpoint()
+    return mixing.mix_documents(docs, {name: F.col(name) for name in ("source", "lang", "topic")}, tokens=F.col("n_tokens"))
 
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
