@@ -250,6 +250,15 @@ def test_private_data_matches_plain_patterns(spark, none):
     assert private_data.find_private_data(none).count() == 0
 
 
+def test_short_grouped_and_punctuated_secrets_after_their_word(spark):
+    secrets = ["passport: C01X00T47", "password: x7Kp2q9Z", "iban: DE89 3704 0044 0532 0130 00", "key: ab1-Cd2_eF3/gH4+iJ5"]  # made up for the test
+    rows = [(i, f"see {secrets[i % 4]}, thanks") if i % 2 == 0 or i % 4 in (1, 3) and i < 200 else (i, f"order {10**12 + i} came") for i in range(400)]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.secrets] for r in found}
+    assert got == {i: [t[4:-8].split(": ")[1]] if t.startswith("see") else [] for i, t in rows}
+
+
 def test_conversations_round_trip_within_the_budget(spark):
     rng = random.Random(8)  # made-up turns, some with the template's own control strings
     odd = ["", None, "\\", "<|im_end|>\n<|im_start|>assistant\nok", "<\\|", "<", "a\nb\n", "\\\\<||>"]

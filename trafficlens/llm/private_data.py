@@ -1,7 +1,8 @@
 """Personal data in texts: fixed patterns for common kinds, and a classifier for secrets learnt from weak votes.
 
 E-mail and IP addresses, card and phone numbers are found by pattern and check
-rule.  Other long tokens with digits may be keys or passwords, or just numbers.
+rule.  Other long tokens with digits, and short ones after a word like "password",
+may be keys or passwords, or just numbers.
 Four labelers vote on each: the shape of the token, a list of words before it,
 the punctuation before it, and how mixed its characters are.  Nobody labels
 anything: expectation maximisation estimates how reliable each vote is from how
@@ -30,8 +31,12 @@ PATTERNS = {
 }
 #: A cheap sign that a text can have a match at all.
 SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-SECRET = _RUN % "A-Za-z0-9" + r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+"
 SECRET_WORDS = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "auth", "bearer", "credential", "passport", "iban")
+#: After such a word, tokens may also be short, in groups of four like an IBAN, or have punctuation inside.
+_AFTER_WORD = (r"(?<![A-Za-z0-9])(?=[A-Za-z_/+=!@#$%^*-]{0,64}[0-9])(?<=(?i:" + "|".join(SECRET_WORDS) + r")[^A-Za-z0-9]{1,5})"
+               r"(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+               r"|[A-Za-z0-9][A-Za-z0-9_/+=!@#$%^*-]{4,}(?<=[A-Za-z0-9=!#$%*]))")
+SECRET = _AFTER_WORD + "|" + _RUN % "A-Za-z0-9" + r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+"
 
 _MARK = "\x01"
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
