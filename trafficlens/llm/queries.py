@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import exact_copies, mixing, near_duplicates, packing, private_data, quality_rules, repeated_passages, token_counts, toxicity
+from trafficlens.llm import exact_copies, likelihood, mixing, near_duplicates, packing, private_data, quality_rules, repeated_passages, token_counts, toxicity
 from trafficlens.session import checkpoint_root
 from trafficlens.sources.tables import table_path
 
@@ -91,3 +91,11 @@ def token_counts_of_documents(spark: SparkSession, data_dir: str, limit: int = 2
     counted = token_counts.count_tokens(docs, _tokenizer("word_bpe_49k.json"))
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
                           (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def likelihood_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth of them is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scored = likelihood.score_texts(docs, _tokenizer("piece_bpe_32k.model"), training=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
