@@ -110,9 +110,9 @@ def resolve_objects(meta: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def status_code(method: Column, banned: Column, invalid: Column, storage_error: Column, found: Column) -> Column:
-    """Outcome by the service's precedence: 501, 400, 404 (invalid), 500, 404 (absent), 200."""
+    """Outcome by the service's precedence: 501 (also without a method), 400, 404 (invalid), 500, 404 (absent), 200."""
     return (
-        F.when(method != F.lit("GET"), 501)
+        F.when(~method.eqNullSafe("GET"), 501)
         .when(banned, 400)
         .when(invalid, 404)
         .when(storage_error.isNotNull(), 500)
@@ -137,11 +137,11 @@ def status_text(code: Column) -> Column:
     return expr
 
 
-def outcomes(classified: DataFrame) -> DataFrame:
-    """``(id, status_code, status_text, content_type)``."""
+def outcomes(classified: DataFrame, *more: Column) -> DataFrame:
+    """``(id, status_code, status_text, content_type)`` and any other columns."""
     return classified.select(
         "id", "status_code", status_text(F.col("status_code")).alias("status_text"),
-        F.when(F.col("status_code") == 200, "text/html").otherwise("text/plain").alias("content_type"))
+        F.when(F.col("status_code") == 200, "text/html").otherwise("text/plain").alias("content_type"), *more)
 
 
 def request_log_rows(classified: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def severity_records(classified: DataFrame) -> DataFrame:
     code = F.col("status_code")
     severity = (F.when(code == 501, "WARNING").when(code == 400, "CRITICAL")
                 .when(code == 404, "WARNING").when(code == 500, "ERROR"))
-    message = (F.when(code == 501, F.concat(F.lit("Request method not implemented: "), F.col("method")))
+    message = (F.when(code == 501, F.concat(F.lit("Request method not implemented: "), F.coalesce("method", F.lit(""))))
                .when(code == 400, "Forbidden request from restricted country")
                .when(code == 404, "File not found")
                .when(code == 500, F.col("storage_error")))
@@ -247,7 +247,7 @@ CLASSIFIED_REQUESTS_SQL = f"""
 WITH meta AS ({REQUEST_METADATA_SQL}),
 r AS (SELECT meta.*, o.object_name IS NOT NULL AS found, o.length AS object_length
       FROM meta LEFT JOIN site_objects o ON NOT meta.invalid_name AND o.object_name = meta.requested_file)
-SELECT *, CAST(CASE WHEN method <> 'GET' THEN 501 WHEN is_banned THEN 400 WHEN invalid_name THEN 404
+SELECT *, CAST(CASE WHEN method IS DISTINCT FROM 'GET' THEN 501 WHEN is_banned THEN 400 WHEN invalid_name THEN 404
                     WHEN storage_error IS NOT NULL THEN 500 WHEN NOT found THEN 404 ELSE 200 END AS INTEGER)
           AS status_code
 FROM r
@@ -273,7 +273,7 @@ SEVERITY_LOGS_SQL = f"""
 SELECT id, status_code,
        CASE status_code WHEN 501 THEN 'WARNING' WHEN 400 THEN 'CRITICAL' WHEN 404 THEN 'WARNING'
                         WHEN 500 THEN 'ERROR' END AS severity,
-       CASE status_code WHEN 501 THEN 'Request method not implemented: ' || method
+       CASE status_code WHEN 501 THEN 'Request method not implemented: ' || coalesce(method, '')
                         WHEN 400 THEN 'Forbidden request from restricted country'
                         WHEN 404 THEN 'File not found' WHEN 500 THEN storage_error END AS message,
        country, requested_file

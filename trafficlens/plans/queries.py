@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from trafficlens.functions import requests as rf
 from trafficlens.functions.text import grouping_key, header_lookup, header_names, header_value
-from trafficlens.operators import degree_stats, graph, models, normalize, reports, site_audit, timings, visits
+from trafficlens.operators import degree_stats, graph, models, normalize, reports, responses, site_audit, timings, visits
 from trafficlens.operators import requests as rq
 from trafficlens.operators.alerts import audit_lines as _audit_lines
 from trafficlens.operators.alerts import duplicate_json_keys_last_wins
@@ -217,6 +217,11 @@ def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.outcomes(_classified(spark, data_dir))
 
 
+def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, status_code, status_text, content_type, content_length, body): the answer to every distinct request."""
+    return responses.responses(_classified(spark, data_dir), responses.from_table(_objects(spark, data_dir)))
+
+
 def error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, request_time, requested_file, error_code) for every request that did not succeed."""
     return rq.error_log_rows(_classified(spark, data_dir))

@@ -103,12 +103,29 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
 
 
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """``(object_name, length)`` of every file below ``root``; none is opened."""
+    return _named(root, list_files(spark, root)).select("object_name", "length")
+
+
+def read_named_objects(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
+    """``(object_name, content)`` of the files named in ``names`` (object_name, length); no other file is opened."""
+    files = names.select(F.concat(F.lit(_prefix(root)), "object_name").alias("path"), "length")
+    return _named(root, read_files(spark, root, files)).select("object_name", "content")
+
+
+def _prefix(root: str) -> str:
+    return _open(root)[1].rstrip("/") + "/"
+
+
+def _named(root: str, files: DataFrame) -> DataFrame:
+    return files.withColumn("object_name", F.substring("path", len(_prefix(root)) + 1, 1 << 30))
+
+
 def scan_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` (all subfolders, whatever their names) as ``(object_name, length, content)``.
 
     ``object_name`` is the path relative to ``root`` with '/' separators, with
     case, spaces and accents kept.  Zero-byte files appear with empty content.
     """
-    prefix = _open(root)[1].rstrip("/") + "/"
-    return read_files(spark, root, list_files(spark, root)).select(
-        F.substring("path", len(prefix) + 1, 1 << 30).alias("object_name"), "length", "content")
+    return _named(root, read_files(spark, root, list_files(spark, root))).select("object_name", "length", "content")
