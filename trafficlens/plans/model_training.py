@@ -8,9 +8,10 @@ both read from that staging, so no model is scored twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,25 +135,29 @@ def run_model_training(spark: SparkSession, training: DataFrame, out_dir: str, s
 
 
 def income_feature_study(spark: SparkSession, training: DataFrame, out_dir: str, feature_lists: Mapping[str, Sequence[str]] | None = None,
-                         seed: int = 42) -> DataFrame:
+                         seed: int = 42, trees_at_once: int = 4) -> DataFrame:
     """``(left_out, test_rows, correct_rows, accuracy)``: how the income tree does with each list of features.
 
     ``feature_lists`` names the lists; by default all features as ``(none)``,
-    and for each feature the list without it.  All trees share one split.  The
-    test predictions of each list go to ``out_dir`` as CSV.
+    and for each feature the list without it.  All trees share one split and
+    one encoding of the rows.  The test predictions of each list go to ``out_dir`` as CSV.
     """
     every = models.INCOME_FEATURES
     lists = feature_lists or {"(none)": every} | {f: [g for g in every if g != f] for f in every}
     out = out_dir.rstrip("/")
     training = _stage(spark, training, f"{out}/_staging/training_set")
     train, test, _ = models.split_rows(training, "income", seed, _stager(spark, f"{out}/_staging/split"))
-    rows = []
-    for name, features in lists.items():
-        tree = models.fit_income_tree(train, "income", seed=seed, features=features)
-        predictions = _stage(spark, models.predict_income(tree, test), f"{out}/_staging/without={name}")
-        write_csv(predictions.select(*INCOME_CSV_COLUMNS), f"{out}/predictions/without={name}")
-        counts = models.accuracy_counts(predictions, "actual_income", "predicted_income").first()
-        rows.append((name, counts["test_rows"], counts["correct"], counts["correct"] / counts["test_rows"]))
+    with models.encoded_training_rows(train, "income", seed) as (encoded, encoder):
+        def accuracy_without(name: str) -> tuple:
+            tree = models.fit_tree(encoded, encoder, lists[name], seed=seed)
+            predictions = _stage(spark, models.predict_income(tree, test), f"{out}/_staging/without={name}")
+            write_csv(predictions.select(*INCOME_CSV_COLUMNS), f"{out}/predictions/without={name}")
+            counts = models.accuracy_counts(predictions, "actual_income", "predicted_income").first()
+            return name, counts["test_rows"], counts["correct"], counts["correct"] / counts["test_rows"]
+
+        # A tree is a long row of short jobs; several at once keep the cores busy.
+        with ThreadPoolExecutor(trees_at_once) as pool:
+            rows = list(pool.map(inheritable_thread_target(spark)(accuracy_without), lists))
     return spark.createDataFrame(rows, "left_out string, test_rows long, correct_rows long, accuracy double")
 
 
@@ -167,8 +172,8 @@ def score_requests(spark: SparkSession, training: DataFrame, requests: DataFrame
     for target in ("country", "income"):
         models.require_trainable(models.collect_profile(training, target))
     lookup = _stage(spark, models.fit_country_lookup(training), f"{out}/country_model")
-    models.fit_income_tree(training, "income", seed=seed).write().overwrite().save(f"{out}/income_model")
-    tree = PipelineModel.load(f"{out}/income_model")
+    models.fit_income_tree(training, "income", seed=seed).save(spark, f"{out}/income_model")
+    tree = models.IncomeModel.load(spark, f"{out}/income_model")
     located = models.add_country(requests.withColumn("age", parse_ascii_int(F.col("age_group"), "int")), lookup)
-    scored = tree.transform(models.income_features(located.withColumn("country", F.col("predicted_country"))))
+    scored = tree.transform(located.withColumn("country", F.col("predicted_country")))
     return scored.select("id", "client_ip", "predicted_country", F.col("_predicted").alias("predicted_income"))
