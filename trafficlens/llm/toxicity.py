@@ -9,12 +9,14 @@ for each language on labelled rows that the training leaves out.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,8 +162,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str
         return texts.map(lambda t: document_buckets(t or "").tobytes())
 
     rows = (docs.join(F.broadcast(sample), F.col(id_col) == F.col("_id"))
-            .select("_id", "_label", F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"), buckets(F.col(text_col)).alias("_words"))
-            .collect())
+            .select("_id", "_label", F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"), buckets(F.col(text_col)).alias("_words")))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(_train_on([r for b in batches for r in b.to_pylist()]))]})
+
+    # In a task: the driver would keep the memory for the rest of the job.
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else _train_on([])
+
+
+def _train_on(rows: list[dict]) -> TextClassifier:
     rows.sort(key=lambda r: (zlib.crc32(str(r["_id"]).encode()), r["_id"]))
     texts = [np.frombuffer(r["_words"], np.int32).reshape(-1, 1 + len(STEMS)) for r in rows]
     return train(texts, np.array([r["_label"] for r in rows], np.float32), [r["_lang"] for r in rows])
