@@ -9,6 +9,7 @@ of its id.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,7 @@ def fit_cells(cells: DataFrame, margins: tuple[str, ...], share: float, targets:
     the others make up for it in proportion to their targets.
     """
     checkpoint_root(cells.sparkSession)
+    cells = cells.checkpoint()
     total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
     for margin in margins:
         cells = cells.withColumn(f"_has_{margin}", F.sum("tokens").over(Window.partitionBy(margin)) / total)
@@ -51,6 +53,8 @@ def fit_cells(cells: DataFrame, margins: tuple[str, ...], share: float, targets:
         moved = cells.agg(F.sum(F.abs(F.col("_kept") - F.col("_before")))).first()[0] or 0
         if moved <= tolerance * share * total:
             break
+    else:
+        warnings.warn(f"after {max_rounds} rounds, {moved / total:.2%} of all tokens still move: the targets may not hold")
     return cells.select(*margins, "tokens", F.when(F.col("tokens") > 0, F.col("_kept") / F.col("tokens")).otherwise(1.0).alias("keep"))
 
 
