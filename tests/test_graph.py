@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators import degree_stats, graph
-from trafficlens.operators.pagerank import pagerank, top_pages
+from trafficlens.operators.pagerank import pagerank, top_pages, weighted_links
 
 
 def _pages(spark, rows):
@@ -171,3 +171,16 @@ def test_generated_corpus_round_trips_through_link_parsing(spark):
     assert max(per_page.values()) <= 19 and len(per_page) < 300  # some pages have no links
     again = generate_corpus(spark, num_pages=300, max_links=20, seed=3, num_partitions=2)
     assert again.exceptAll(pages).count() == 0
+
+
+def test_links_of_a_hub_are_spread_without_changing_ranks(spark):
+    n = 60
+    edges = [(0, d) for d in range(1, n)] + [(0, 5)] * 3 + [(s, 0) for s in range(1, n, 2)] + [(7, 8), (8, 7)]
+    pages = _graph_pages(spark, n, edges)
+    table = _edges_of(spark, pages)
+    links, hubs = weighted_links(table, block_links=10)
+    sizes = {(r.src, r.block): r["count"] for r in links.groupBy("src", "block").count().collect()}
+    assert [tuple(r) for r in hubs.collect()] == [(0, 6)] and len([k for k in sizes if k[0] == 0]) > 3 and sum(sizes.values()) == len(set(edges))
+    ids = pages.select("page_id")
+    one, many = (pagerank(spark, table, ids, convergence="l1", block_links=b) for b in (1000, 10))
+    assert {r.page_id: pytest.approx(r["rank"], abs=1e-12) for r in one.ranks.collect()} == {r.page_id: r["rank"] for r in many.ranks.collect()}

@@ -10,9 +10,10 @@ the total mass can shrink.
 * Without a stop, r(max_iter) is returned.
 
 Plan per step: the loop-invariant weighted edge table (one row per distinct
-ordered pair, with weight/outdeg) is computed once, checkpointed reliably and
-cached, partitioned by ``src``.  A step joins it with the current ranks on
-``src`` and runs one partial-then-final aggregation by destination; the
+ordered pair, with weight/outdeg) is computed once and cached, partitioned by
+source page; the links of a page with very many are dealt over several blocks,
+so no task has to hold them all.  A step joins it with the current ranks and
+runs one partial-then-final aggregation by destination; the
 previous rank rides along in the same aggregation, so the change of every
 page is known without another join.  Each iterate is checkpointed to the
 session's checkpoint folder, which cuts the lineage (and the plan) and
@@ -30,6 +31,9 @@ from pyspark.sql import functions as F
 from trafficlens.session import checkpoint_root
 
 
+LINKS_PER_BLOCK = 250_000
+
+
 @dataclass
 class PageRankResult:
     ranks: DataFrame  # (page_id, rank)
@@ -38,16 +42,23 @@ class PageRankResult:
     # (step, total_mass, mass_change, l1_change) for every step run
 
 
-def weighted_links(edges: DataFrame) -> DataFrame:
-    """``(src, dst, coef)``: coef = edges src->dst / out-degree of src."""
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-    outdeg = F.sum("w").over(Window.partitionBy("src"))
-    return pairs.select("src", "dst", (F.col("w") / outdeg).alias("coef"))
+def weighted_links(edges: DataFrame, block_links: int = LINKS_PER_BLOCK) -> tuple[DataFrame, DataFrame]:
+    """Links in blocks, and the pages that have several.
+
+    Links: ``(src, block, dst, coef)``, coef = edges src->dst / out-degree of src.
+    A page with more than ``block_links`` distinct targets has its links dealt
+    over several blocks by target.  Hubs: ``(src, blocks)`` for those pages.
+    """
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")).checkpoint()
+    totals = pairs.groupBy("src").agg(F.sum("w").alias("outdeg"), F.ceil(F.count("*") / block_links).cast("int").alias("blocks"))
+    links = pairs.join(totals, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), "blocks").cast("int").alias("block"), "dst", (F.col("w") / F.col("outdeg")).alias("coef"))
+    return links, totals.where("blocks > 1").select("src", "blocks").checkpoint()
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: float = 0.85,
              threshold: float = 0.005, max_iter: int = 100, convergence: str = "mass",
-             stop_on: str | None = None, checkpoint_interval: int = 1) -> PageRankResult:
+             stop_on: str | None = None, checkpoint_interval: int = 1, block_links: int = LINKS_PER_BLOCK) -> PageRankResult:
     """Run the iteration; see the module docstring for the rules.
 
     ``stop_on`` picks the rule that ends the loop (default: ``convergence``);
@@ -67,9 +78,11 @@ def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: f
     if n == 0:
         return PageRankResult(spark.createDataFrame([], "page_id bigint, rank double"), 0, [])
 
-    # Laid out by source page once, so that no step shuffles the links again.
+    # Laid out by source page and block once, so that no step shuffles the links again.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = weighted_links(edges).checkpoint().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    links, hubs = weighted_links(edges, block_links)
+    links = links.repartition(parts, "src", "block").persist(StorageLevel.MEMORY_AND_DISK)
+    has_hubs = not hubs.isEmpty()
     base = (1.0 - damping) / n
     ranks = ids.select("id", F.lit(1.0 / n).alias("rank"))
     cached: list[DataFrame] = []
@@ -78,7 +91,13 @@ def pagerank(spark: SparkSession, edges: DataFrame, pages: DataFrame, damping: f
     step = 0
     try:
         for step in range(1, max_iter + 1):
-            contrib = links.join(ranks.select("id", "rank"), links["src"] == ranks["id"]).select(
+            senders = ranks.select(F.col("id").alias("src"), "rank")
+            if has_hubs:  # a hub's rank goes to each of its blocks
+                blocks = F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)
+                senders = senders.join(hubs, "src", "left").select("src", "rank", F.explode(blocks).alias("block"))
+            else:
+                senders = senders.withColumn("block", F.lit(0))
+            contrib = links.join(senders, ["src", "block"]).select(
                 F.col("dst").alias("id"), (F.col("rank") * F.col("coef")).alias("c"), F.lit(0.0).alias("prev"))
             keep = ranks.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("prev"))
             new = (contrib.unionByName(keep).groupBy("id")

@@ -28,12 +28,14 @@ from trafficlens.schemas import REQUEST_LOGS
 from trafficlens.session import new_run_dir
 from trafficlens.sources.sinks import insert_if_absent, read_table_at
 from trafficlens.sources.tables import read_table
+from trafficlens.sources.versions import read_newest
 from trafficlens.streaming.alerts import (
     read_alert_stream,
     start_alert_message_stream,
     start_audit_log_stream,
     start_forbidden_alert_stream,
 )
+from trafficlens.streaming.live_report import LIVE_REPORT, start_live_report
 from trafficlens.streaming.requests import read_request_stream, start_request_logging_stream
 from trafficlens.streaming.timings import read_timing_stream, start_stage_timing_stream
 
@@ -456,7 +458,16 @@ def stage_timing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("stage", T.StringType()), T.StructField("request_count", T.LongType()),
                            T.StructField("total_seconds", T.DoubleType()),
                            T.StructField("mean_seconds", T.DoubleType())])
-    return read_table_at(spark, f"{out}/summary", schema)
+    return read_newest(spark, f"{out}/summary", schema)
+
+
+def live_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(report, label, request_count, total_seconds): the traffic reports and stage timings kept while both streams run, read back at their end."""
+    out = new_run_dir(spark, "live_service_report")
+    requests = read_request_stream(spark, data_dir, glob="http_requests.parquet")
+    stages = read_timing_stream(spark, data_dir, glob="stage_timings.parquet")
+    _run_stream(start_live_report(requests, _objects(spark, data_dir), stages, f"{out}/report", f"{out}/checkpoint"))
+    return read_newest(spark, f"{out}/report", LIVE_REPORT)
 
 
 # ---------------------------------------------------------------- normalisation

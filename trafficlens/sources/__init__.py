@@ -5,14 +5,17 @@ from trafficlens.sources.generate import generate_corpus
 from trafficlens.sources.jdbc import insert_if_absent_jdbc, read_jdbc_table
 from trafficlens.sources.sinks import insert_if_absent, read_csv, read_table_at, write_csv
 from trafficlens.sources.tables import read_if_exists, read_table, table_path
+from trafficlens.sources.versions import VersionWriter, read_newest
 
 __all__ = [
+    "VersionWriter",
     "generate_corpus",
     "insert_if_absent",
     "insert_if_absent_jdbc",
     "read_csv",
     "read_if_exists",
     "read_jdbc_table",
+    "read_newest",
     "read_table",
     "read_table_at",
     "scan_objects",

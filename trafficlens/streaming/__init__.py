@@ -4,7 +4,8 @@ Every job keeps a checkpoint, so a restart resumes where the last committed
 micro-batch ended.  Redelivered copies are dropped with keyed streaming
 state.  File sinks are exactly-once by themselves; table outputs written
 from ``foreachBatch`` overwrite a folder named after the batch id, so a
-replayed batch replaces its own output instead of adding to it.
+replayed batch replaces its own output instead of adding to it.  Reports that
+are renewed all the time are versioned tables, which can be read at any moment.
 
 For very long-running streams set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
@@ -12,6 +13,7 @@ the de-duplication state lives on disk rather than in executor memory.
 """
 
 from trafficlens.streaming.alerts import read_alert_stream, start_alert_message_stream, start_audit_log_stream, start_forbidden_alert_stream
+from trafficlens.streaming.live_report import start_live_report
 from trafficlens.streaming.requests import read_request_stream, start_request_logging_stream
 from trafficlens.streaming.timings import start_stage_timing_stream
 
@@ -21,6 +23,7 @@ __all__ = [
     "start_alert_message_stream",
     "start_audit_log_stream",
     "start_forbidden_alert_stream",
+    "start_live_report",
     "start_request_logging_stream",
     "start_stage_timing_stream",
 ]
