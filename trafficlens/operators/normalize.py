@@ -54,15 +54,19 @@ def ip_country_conflicts(log: DataFrame) -> DataFrame:
                          "countries", "first_country").where(F.col("country_count") >= 2)
 
 
-def new_dimension_rows(log: DataFrame, dimension: DataFrame) -> DataFrame:
-    """``(client_ip, country)`` for log IPs missing from ``dimension``.
+def first_countries(log: DataFrame) -> DataFrame:
+    """``(client_ip, country)``: each log IP with the country of its row with the smallest id.
 
     The log is first reduced to the smallest id per IP and country, which needs
     no sorting; the first country is then picked from that small table.
     """
     pairs = log.groupBy(_blank("client_ip").alias("client_ip"), _blank("country").alias("country")).agg(F.min("id").alias("id"))
-    firsts = pairs.groupBy("client_ip").agg(F.min_by("country", "id").alias("country"))
-    return firsts.join(dimension.select("client_ip"), "client_ip", "left_anti")
+    return pairs.groupBy("client_ip").agg(F.min_by("country", "id").alias("country"))
+
+
+def new_dimension_rows(log: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``(client_ip, country)`` for log IPs missing from ``dimension``."""
+    return first_countries(log).join(dimension.select("client_ip"), "client_ip", "left_anti")
 
 
 def load_ip_addresses(log: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -11,30 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import normalize
 from trafficlens.schemas import FACT_REQUESTS, KNOWN_IPS
-from trafficlens.sources.sinks import insert_if_absent, read_table_at
-from trafficlens.sources.tables import read_if_exists
+from trafficlens.sources.keyed import KeyedTable
+
+
+def _tables(spark: SparkSession, out_dir: str) -> tuple[KeyedTable, KeyedTable]:
+    out = out_dir.rstrip("/")
+    return KeyedTable(spark, f"{out}/ip_addresses", KNOWN_IPS, "client_ip"), KeyedTable(spark, f"{out}/requests", FACT_REQUESTS)
 
 
 def run_log_normalization(spark: SparkSession, log: DataFrame, known_ips: DataFrame, out_dir: str) -> DataFrame:
     """Load both tables below ``out_dir`` and return the fact table read back.
 
-    ``known_ips`` seeds the dimension when the table does not exist yet.
+    ``known_ips`` seeds the dimension when the table does not exist yet.  Of
+    both tables only the parts that can hold the log's keys are read.
     """
-    out = out_dir.rstrip("/")
-    dim_path, fact_path = f"{out}/ip_addresses", f"{out}/requests"
-    if read_if_exists(spark, dim_path, KNOWN_IPS) is None:
-        insert_if_absent(spark, known_ips, dim_path, KNOWN_IPS, key=["client_ip"])
-    dimension = read_table_at(spark, dim_path, KNOWN_IPS)
-    insert_if_absent(spark, normalize.new_dimension_rows(log, dimension), dim_path, KNOWN_IPS, key=["client_ip"],
-                     unique=True)
-    dimension = read_table_at(spark, dim_path, KNOWN_IPS)
-    existing = read_if_exists(spark, fact_path, FACT_REQUESTS)
-    insert_if_absent(spark, normalize.load_requests(log, dimension, existing), fact_path, FACT_REQUESTS, unique=True)
-    return read_table_at(spark, fact_path, FACT_REQUESTS)
+    dimension, facts = _tables(spark, out_dir)
+    if not dimension.exists():
+        dimension.insert(known_ips)
+    firsts = normalize.first_countries(log)
+    dimension.insert(firsts, unique=True)
+    facts.insert(normalize.load_requests(log, dimension.near(firsts)), unique=True)
+    return facts.read()
 
 
 def read_normalized(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(dimension, facts) as written by :func:`run_log_normalization`."""
-    out = out_dir.rstrip("/")
-    return (read_table_at(spark, f"{out}/ip_addresses", KNOWN_IPS),
-            read_table_at(spark, f"{out}/requests", FACT_REQUESTS))
+    dimension, facts = _tables(spark, out_dir)
+    return dimension.read(), facts.read()
