@@ -22,9 +22,10 @@ from trafficlens.operators.pagerank import pagerank as _pagerank
 from trafficlens.operators.pagerank import top_pages as _top_pages
 from trafficlens.plans import model_training as mt
 from trafficlens.plans.link_analysis import run_link_analysis
+from trafficlens.plans.log_quality import run_log_quality_gate
 from trafficlens.plans.normalization import read_normalized, run_log_normalization
 from trafficlens.plans.request_logging import run_request_logging
-from trafficlens.schemas import REQUEST_LOGS
+from trafficlens.schemas import REQUEST_LOGS, TABLES
 from trafficlens.session import new_run_dir
 from trafficlens.sources.sinks import insert_if_absent, read_table_at
 from trafficlens.sources.tables import read_table
@@ -37,6 +38,8 @@ from trafficlens.streaming.alerts import (
 )
 from trafficlens.streaming.live_report import LIVE_REPORT, start_live_report
 from trafficlens.streaming.requests import read_request_stream, start_request_logging_stream
+from trafficlens.streaming.retention import start_visitor_retention
+from trafficlens.streaming.sources import read_parquet_stream
 from trafficlens.streaming.timings import read_timing_stream, start_stage_timing_stream
 
 
@@ -366,6 +369,30 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visitor_sessions(_log(spark, data_dir))
 
 
+def denylist_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client IPs that were refused for their country and later served under another one."""
+    return visits.denylist_evasion(_log(spark, data_dir))
+
+
+def link_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between pages beside the steps that visitors take: unused links, failing ways and missing links."""
+    pages, links, _ = _links_edges(spark, data_dir)
+    return visits.link_usage(_log(spark, data_dir), graph.edge_weights(links, pages), pages)
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new visitors came back, by days later, kept over the log read as a stream."""
+    out = new_run_dir(spark, "visitor_retention")
+    stream = read_parquet_stream(spark, data_dir, TABLES["logged_requests"], glob="logged_requests.parquet")
+    _run_stream(start_visitor_retention(spark, stream, f"{out}/tables", f"{out}/checkpoint"))
+    return read_newest(spark, f"{out}/tables/retention", visits.visitor_retention(visits.visit_days(_log(spark, data_dir))).schema)
+
+
+def log_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, reason): faulty rows of the log, which the job moves from the clean log to a quarantine table."""
+    return run_log_quality_gate(spark, _log(spark, data_dir), new_run_dir(spark, "log_quality_gate"))
+
+
 def top_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """(place, requested_file, request_count): the ten most requested files not found."""
     return reports.top_missing_files(_log(spark, data_dir))
