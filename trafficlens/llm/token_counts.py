@@ -40,9 +40,13 @@ def count_in_chunks(text: str, starts: Callable[[str], np.ndarray], chunk: int =
     total, trusted, end = 0, 0, min(chunk, len(text))
     left = starts(text[:end])
     while end < len(text):
-        next_end, width = min(len(text), end + chunk), overlap
+        # Without a boundary the next encoding starts over, so it has to reach twice as far.
+        next_end, width = min(len(text), end + max(chunk, end - trusted)), overlap
         while True:
             cut = max(trusted, end - width)
+            if cut > trusted and not any(blank in text[cut:end] for blank in WHITE_SPACE):
+                width *= 4
+                continue
             right = starts(text[cut:next_end]) + cut
             if cut == trusted:  # covers all that the left chunk has
                 break
