@@ -325,3 +325,22 @@ def test_mixture_weighs_documents_by_real_tokens(spark, docs, texts, scratch):
     whole = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     got = {r.doc_id: r.n_tokens for r in queries.mixture_of_documents(spark, scratch).collect()}
     assert got == {i: len(whole.encode(t or "", add_special_tokens=False).ids) for i, t in texts.items()}
+
+
+def test_long_texts_take_linear_time(spark):
+    """Made-up extremes: a million characters without a blank, and a text of 50,000 e-mail addresses."""
+    rng = random.Random(6)
+    solid = "".join(rng.choice("abcdefgh1,") for _ in range(1_000_000))
+    tokenizer, _ = token_counts._loaded(open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read())
+    calls = []
+
+    def starts(text):
+        calls.append(len(text))
+        return token_counts.token_starts(tokenizer)(text)
+
+    whole = len(token_counts.token_starts(tokenizer)(solid))
+    assert token_counts.count_in_chunks(solid, starts) == whole and sum(calls) < 4 * len(solid)
+    mails = [f"u{i}@ex.com" for i in range(50_000)]
+    docs = spark.createDataFrame([(1, " ".join(mails))], "doc_id long, text string")
+    spans = private_data.find_private_data(docs).first().base
+    assert [s.end - s.start for s in spans] == list(map(len, mails)) and spans[-1].end == len(" ".join(mails))

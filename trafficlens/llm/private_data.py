@@ -39,23 +39,40 @@ _AFTER_WORD = (r"(?<![A-Za-z0-9])(?=[A-Za-z_/+=!@#$%^*-]{0,64}[0-9])(?<=(?i:" +
 SECRET = _AFTER_WORD + "|" + _RUN % "A-Za-z0-9" + r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+"
 
 _MARK = "\x01"
-_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def _spans(text: Column, pattern: str, sign: str | None) -> Column:
-    """Matches of a pattern from left to right: start, end, value, and up to 20 characters before it."""
-    parts = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1)
-    nothing = F.expr(f"CAST(array() AS {_SPANS})")
+def _parts(text: Column, pattern: str, sign: str | None) -> Column:
+    """The text cut around the matches of a pattern, so that every second part is one; null without any."""
+    possible = text.contains(sign) if sign else text.rlike("[0-9]")
+    return F.when(possible & text.rlike(pattern), F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK, -1))
 
-    def step(state: Column, part: Column) -> Column:
-        end = state["at"] + F.length(part)
-        span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), state["before"].alias("before"))
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), F.substring(part, -20, 20).alias("before"),
-                        F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), nothing.alias("found"))
-    possible = text.contains(sign) if sign else text.rlike("[0-9]")
-    return F.when(possible & text.rlike(pattern), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(nothing)
+def _starts(lengths: Column) -> Column:
+    """Where each part begins, from the lengths of all parts.
+
+    An array that grows is copied at every step.  So the sums are made in rows
+    of about the square root of all parts, each going on from the last one.
+    """
+    width = F.ceil(F.sqrt(F.size(lengths))).cast("int")
+    rows = F.transform(F.sequence(F.lit(0), width - 1), lambda r: F.slice(lengths, r * width + 1, width))
+
+    def add_row(sums: Column, row: Column) -> Column:
+        begin = F.element_at(F.element_at(sums, -1), -1)
+        return F.concat(sums, F.array(F.aggregate(row, F.array(begin), lambda s, n: F.concat(s, F.array(F.element_at(s, -1) + n)))))
+
+    sums = F.aggregate(rows, F.array(F.array(F.lit(0))), add_row)
+    return F.flatten(F.transform(sums, lambda row: F.slice(row, 1, F.size(row) - 1)))
+
+
+def _spans(parts: Column, starts: Column) -> Column:
+    """The matches among the parts: start, end, value, and up to 20 characters before it."""
+    def span(i: Column) -> Column:
+        value, start = F.get(parts, i), F.get(starts, i)
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+                        F.substring(F.get(parts, i - 1), -20, 20).alias("before"))
+
+    return F.coalesce(F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), span),
+                      F.expr("CAST(array() AS array<struct<start:int,end:int,value:string,before:string>>)"))
 
 
 def _digits(value: Column) -> Column:
@@ -153,8 +170,11 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text = F.coalesce(F.col(text_col), F.lit(""))
     text = F.when(text.contains(_MARK), F.translate(text, _MARK, "\x02")).otherwise(text)
     found = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    found = found.select("id", *[_spans(F.col("text"), p, SIGNS[kind]).alias(kind) for kind, p in PATTERNS.items()],
-                         _spans(F.col("text"), SECRET, None).alias("tokens"))
+    patterns = {kind: (pattern, SIGNS[kind]) for kind, pattern in PATTERNS.items()} | {"tokens": (SECRET, None)}
+    found = found.select("id", *[_parts(F.col("text"), *how).alias(kind) for kind, how in patterns.items()])
+    found = found.select("*", *[F.transform(kind, F.length).alias(f"{kind}_lengths") for kind in patterns])
+    found = found.select("id", *patterns, *[_starts(F.col(f"{kind}_lengths")).alias(f"{kind}_starts") for kind in patterns])
+    found = found.select("id", *[_spans(F.col(kind), F.col(f"{kind}_starts")).alias(kind) for kind in patterns])
     found = found.select("id", F.concat(*map(_checked, PATTERNS)).alias("base"), "tokens")
     free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     found = found.select("id", "base", F.transform(free, lambda t: F.struct(
