@@ -100,7 +100,7 @@ def linked_within(left: list[np.ndarray], right: list[np.ndarray], percent: int)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
-                    block_shingles: int = 250_000) -> DataFrame:
+                    block_shingles: int = 250_000, block_documents: int = 1_500) -> DataFrame:
     """One row per document: id, n_shingles, component_id and ``kept``.
 
     Documents are linked when their sets of 5-word shingles have a Jaccard
@@ -110,6 +110,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     alone.  Rows that repeat an id share its component; rows without an id are
     never linked.  Ids must be integers.
 
+    Sets are compared in blocks of about ``block_shingles`` shingles and
+    ``block_documents`` documents at most, which bounds a task's memory.
+
     A pair is found with a probability of 0.99995 at a similarity of 0.8, and above 0.999999 from 0.85 on.
     """
     checkpoint_root(docs.sparkSession)
@@ -150,7 +153,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     step = math.log(100 / percent)  # sets whose sizes are more than one class apart can't be linked
     members = (families.join(distinct.select(F.col("id").alias("node"), "n"), "node")
                .withColumn("size_class", F.floor(F.log("n") / step)))
-    blocks = members.groupBy("root", "size_class").agg(F.ceil(F.sum("n") / block_shingles).alias("blocks")).checkpoint()
+    blocks = members.groupBy("root", "size_class").agg(
+        F.ceil(F.greatest(F.sum("n") / block_shingles, F.count("*") / block_documents)).alias("blocks")).checkpoint()
     members = (members.join(blocks, ["root", "size_class"])
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).select("node", "root", "size_class", "block"))
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
