@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -189,6 +190,18 @@ def test_plans_use_every_piece_once_and_beat_first_fit():
         assert sum(n for n, _ in plan) <= len(room)
 
 
+def test_gaps_are_closed_exactly_whenever_pieces_allow():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        free, held = rng.integers(0, 3, 21) * rng.integers(0, 2, 21), int(rng.integers(0, 5))
+        free[0], gap = 0, int(rng.integers(1, 21))
+        pieces = [k for k in range(1, 21) for _ in range(free[k])]
+        sums = {n: {c for c in combinations(pieces, n) if sum(c) == gap and (n == 1 or min(c) >= held)} for n in (1, 2, 3)}
+        found = packing.exact_complement(free, gap, held)
+        assert sum(map(free.item, range(21))) == len(pieces)
+        assert tuple(sorted(found)) in next((s for s in sums.values() if s), {()})
+
+
 def test_quality_ledger(docs, texts, none):
     def repeated(words):
         runs = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]

@@ -2,9 +2,9 @@
 
 Documents become token pieces of at most one sequence's length.  How pieces
 combine depends only on how many there are of each length, so the plan is made
-from that histogram: for every length, an exact complement is looked up among
-single lengths, pairs and triples and used as often as the counts allow; what
-then has no complement is packed best fit.  Spark ranks the pieces of each
+from that histogram: for every gap, an exact complement is looked up among
+single lengths, pairs and triples and used as often as the counts allow; a gap
+without one takes the longest piece that fits.  Spark ranks the pieces of each
 length and looks up the place that the plan has for each rank.
 """
 
@@ -93,63 +93,64 @@ def cut(ids: bytes, size: int) -> list[tuple[int, int, int, int]]:
 def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[int, tuple[int, ...]]]:
     """How to combine pieces: (how often, lengths) with lengths that sum to at most ``size``.
 
-    Every step uses up the pieces of some length, so the plan has at most as
-    many entries as there are lengths.  Where short pieces are scarce, exact
-    complements can use them up too early; the plan without them is then
-    shorter and taken instead.
+    Every step goes on until some length runs out, so the plan has about as many
+    entries as there are lengths.  Where short pieces are scarce, pairs and
+    triples can use them up before gaps that nothing else fits.  How many to
+    hold back depends on the counts, so three lengths are tried and the
+    shortest plan is taken.
     """
-    return min((_plan(counts, size, exact) for exact in (True, False)), key=lambda plan: sum(n for n, _ in plan))
+    return min((_plan(counts, size, held) for held in (0, size // 128, size * 3 // 16)), key=lambda plan: sum(n for n, _ in plan))
 
 
-def _plan(counts: dict[int, int], size: int, exact: bool) -> list[tuple[int, tuple[int, ...]]]:
-    """Combine exact complements first if ``exact``, then whatever fits best."""
+def exact_complement(free: np.ndarray, gap: int, held: int) -> tuple[int, ...]:
+    """One, two or three available lengths that sum to ``gap``, as few as possible; empty if there are none.
+
+    ``free`` has the number of pieces by length.  Pairs and triples leave the
+    pieces shorter than ``held`` alone.
+    """
+    if free[gap]:
+        return (gap,)
+
+    def pair(total: int, longest: int) -> tuple[int, ...]:
+        a = np.arange(min(longest, total - held, total - 1), (total - 1) // 2, -1)
+        b = total - a
+        fits = np.flatnonzero((free[a] > (a == b)) & (free[b] > 0))
+        return (int(a[fits[0]]), int(b[fits[0]])) if len(fits) else ()
+
+    if two := pair(gap, gap):
+        return two
+    for a in np.flatnonzero(free[:max(gap - 1, 0)])[::-1].tolist():
+        if 3 * a < gap:
+            break
+        free[a] -= 1
+        two = pair(gap - a, a)
+        free[a] += 1
+        if two:
+            return (a, *two)
+    return ()
+
+
+def _plan(counts: dict[int, int], size: int, held: int) -> list[tuple[int, tuple[int, ...]]]:
+    """From the longest piece on, close each gap exactly; where that can't be done, add the longest piece that fits and try again."""
     left = np.zeros(size + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
     plan: list[tuple[int, tuple[int, ...]]] = []
-
-    def use(lengths: tuple[int, ...]) -> int:
-        distinct, times = np.unique(lengths, return_counts=True)
-        n = int((left[distinct] // times).min())
-        if n:
-            left[distinct] -= n * times
-            plan.append((n, lengths))
-        return n
-
-    def pair(total: int) -> np.ndarray:
-        """The larger lengths of the available pairs with this sum, largest first."""
-        larger = np.arange(total - 1, (total - 1) // 2, -1)
-        return larger[(left[larger] > 0) & (left[total - larger] > 0)]
-
-    def complement(length: int) -> bool:
-        """Use one exact complement of ``length`` as often as possible."""
-        gap = size - length
-        if gap == 0 or left[gap]:
-            if use((length, gap) if gap else (length,)):
-                return True
-        for a in pair(gap):
-            if use((length, int(a), int(gap - a))):
-                return True
-        for a in np.flatnonzero(left[:max(gap - 1, 0)])[::-1]:
-            for b in pair(gap - int(a)):
-                if b <= a and use((length, int(a), int(b), int(gap - a - b))):
-                    return True
-        return False
-
-    for length in range(size, 0, -1):
-        while exact and left[length] and complement(length):
-            pass
     for length in range(size, 0, -1):
         while left[length]:
             lengths, gap, free = [length], size - length, left.copy()
             free[length] -= 1
-            while len(fitting := np.flatnonzero(free[:gap + 1])):
-                best = int(fitting[-1])
-                times = int(min(free[best], gap // best))
-                lengths += [best] * times
-                free[best] -= times
-                gap -= best * times
-            use(tuple(lengths))
+            while gap:
+                more = exact_complement(free, gap, held) or tuple(np.flatnonzero(free[:gap + 1])[-1:].tolist())
+                if not more:
+                    break
+                lengths += more
+                np.subtract.at(free, list(more), 1)
+                gap -= sum(more)
+            distinct, times = np.unique(lengths, return_counts=True)
+            n = int((left[distinct] // times).min())
+            left[distinct] -= n * times
+            plan.append((n, tuple(lengths)))
     return plan
 
 
