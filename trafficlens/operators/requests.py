@@ -2,8 +2,8 @@
 
 The service's per-request decisions become one projection over the request
 table.  Redelivered copies (same id, same row) are removed after projecting
-to the narrow metadata columns, so the shuffle carries small rows instead of
-header arrays, and the partial aggregate drops most copies before it.  The object lookup is a left join on the object
+to the columns that a job asks for, so the shuffle carries small rows instead
+of header arrays, and the partial aggregate drops most copies before it.  The object lookup is a left join on the object
 name; the object table is small and fixed, so Spark broadcasts it by its
 measured size (and falls back to a shuffle join, with AQE splitting hot names,
 when it is not).
@@ -33,6 +33,7 @@ LOG_COLUMNS = [
     "request_time", "time_of_day", "requested_file", "status_code",
 ]
 METADATA_COLUMNS = LOG_COLUMNS[:-1]
+OUTCOME_INPUTS = ["method", "is_banned", "invalid_name", "storage_error", "requested_file"]
 
 _HEADERS = {
     "country": "X-country",
@@ -47,12 +48,13 @@ STATUS_TEXT = {200: "OK", 400: "Bad Request", 404: "Not Found", 500: "Internal S
 
 
 def request_metadata(raw: DataFrame, denylist: Iterable[str] = DENYLIST,
-                     dedupe_delay: str | None = None) -> DataFrame:
+                     dedupe_delay: str | None = None, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per distinct id with the stored metadata and the inputs of the outcome.
 
     Columns: the metadata record (id, country, client_ip, gender, age_group,
     income_group, is_banned, request_time, time_of_day, requested_file) plus
-    method, path, received_at, storage_error and invalid_name.
+    method, path, received_at, storage_error and invalid_name.  With
+    ``columns``, only id and these are worked out and shuffled.
 
     Header values and the object name are projected once into columns before
     the expressions that read them several times, so each is computed once
@@ -69,33 +71,34 @@ def request_metadata(raw: DataFrame, denylist: Iterable[str] = DENYLIST,
         object_name(F.col("path")).alias("_name"),
     )
     name = F.col("_name")
-    projected = values.select(
+    parsed = values.select(
         "id", *_HEADERS.keys(),
         request_time(F.col("_x_time"), F.col("received_at")).alias("request_time"),
         F.when(name == "", F.lit(ROOT_OBJECT)).otherwise(name).alias("requested_file"),
         ((name == "") | name.contains("..")).alias("invalid_name"),
         "method", "path", "received_at", "storage_error",
     )
-    # Copies of a request are identical, so deduplicating on all projected
+    projected = (parsed
+                 .withColumn("is_banned", is_banned(F.col("country"), denylist))
+                 .withColumn("time_of_day", time_of_day(F.col("request_time"))))
+    wanted = projected.columns if columns is None else [*dict.fromkeys(["id", *columns])]
+    # Copies of a request are identical, so deduplicating on all wanted
     # columns is deduplicating on id, and runs as a hash aggregate.  A stream
     # keeps only the ids seen so far as state.
     if not raw.isStreaming:
-        unique = projected.distinct()
-    elif dedupe_delay:
+        return projected.select(wanted).distinct()
+    if dedupe_delay:
         # Watermarks need a zone-aware event time; it only decides when state expires.
         unique = (projected.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-                  .withWatermark("_event_time", dedupe_delay).dropDuplicatesWithinWatermark(["id"])
-                  .drop("_event_time"))
+                  .withWatermark("_event_time", dedupe_delay).dropDuplicatesWithinWatermark(["id"]))
     else:
         unique = projected.dropDuplicates(["id"])
-    return (unique
-            .withColumn("is_banned", is_banned(F.col("country"), denylist))
-            .withColumn("time_of_day", time_of_day(F.col("request_time"))))
+    return unique.select(wanted)
 
 
 def enrich_requests(raw: DataFrame, denylist: Iterable[str] = DENYLIST) -> DataFrame:
     """The stored metadata record of every distinct request."""
-    return request_metadata(raw, denylist).select(*METADATA_COLUMNS)
+    return request_metadata(raw, denylist, columns=METADATA_COLUMNS).select(*METADATA_COLUMNS)
 
 
 def resolve_objects(meta: DataFrame, objects: DataFrame) -> DataFrame:
@@ -122,9 +125,14 @@ def status_code(method: Column, banned: Column, invalid: Column, storage_error:
 
 
 def classified_requests(raw: DataFrame, objects: DataFrame, denylist: Iterable[str] = DENYLIST,
-                        dedupe_delay: str | None = None) -> DataFrame:
-    """Request metadata with ``found``, ``object_length`` and ``status_code``."""
-    resolved = resolve_objects(request_metadata(raw, denylist, dedupe_delay), objects)
+                        dedupe_delay: str | None = None, columns: Iterable[str] | None = None) -> DataFrame:
+    """Request metadata with ``found``, ``object_length`` and ``status_code``.
+
+    ``columns`` names the metadata that the caller reads beside id and the
+    inputs of the outcome; everything else is then left out.
+    """
+    needed = None if columns is None else [*OUTCOME_INPUTS, *columns]
+    resolved = resolve_objects(request_metadata(raw, denylist, dedupe_delay, needed), objects)
     return resolved.withColumn("status_code", status_code(
         F.col("method"), F.col("is_banned"), F.col("invalid_name"), F.col("storage_error"), F.col("found")))
 

@@ -175,8 +175,9 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_objects")
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rq.classified_requests(_raw(spark, data_dir), _objects(spark, data_dir))
+def _classified(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Outcome of every distinct request, with these columns of its metadata."""
+    return rq.classified_requests(_raw(spark, data_dir), _objects(spark, data_dir), columns=columns)
 
 
 def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,12 +197,12 @@ def normalize_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, request_time): the client time when it parses strictly, else the arrival time."""
-    return rq.request_metadata(_raw(spark, data_dir)).select("id", "request_time")
+    return rq.request_metadata(_raw(spark, data_dir), columns=["request_time"])
 
 
 def bucket_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, time_of_day) from the hour of the request time."""
-    return rq.request_metadata(_raw(spark, data_dir)).select("id", "time_of_day")
+    return rq.request_metadata(_raw(spark, data_dir), columns=["time_of_day"])
 
 
 def flag_banned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +213,7 @@ def flag_banned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, requested_file, found, object_length): case-sensitive match against the stored objects."""
-    meta = rq.request_metadata(_raw(spark, data_dir))
+    meta = rq.request_metadata(_raw(spark, data_dir), columns=["requested_file", "invalid_name"])
     return rq.resolve_objects(meta, _objects(spark, data_dir)).select(
         "id", "requested_file", "found", "object_length")
 
@@ -229,17 +230,17 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, request_time, requested_file, error_code) for every request that did not succeed."""
-    return rq.error_log_rows(_classified(spark, data_dir))
+    return rq.error_log_rows(_classified(spark, data_dir, "request_time"))
 
 
 def severity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, status_code, severity, message, country, requested_file) per failed request."""
-    return rq.severity_records(_classified(spark, data_dir))
+    return rq.severity_records(_classified(spark, data_dir, "country"))
 
 
 def forbidden_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, country, path, object_name, timestamp, payload) per request refused for its country."""
-    return rq.forbidden_events(_classified(spark, data_dir))
+    return rq.forbidden_events(_classified(spark, data_dir, "country", "path", "received_at"))
 
 
 def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +406,7 @@ def traffic_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw requests -> request log rows -> the six traffic reports."""
-    return reports.traffic_stats_report(rq.request_log_rows(_classified(spark, data_dir)))
+    return reports.traffic_stats_report(rq.request_log_rows(_classified(spark, data_dir, *rq.METADATA_COLUMNS)))
 
 
 def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
