@@ -32,3 +32,11 @@ def test_audit_lines(spark):
         "9": "country=42 path=True object_name=o at t",
         "10": "country=cuba path=/p object_name=p at t",
     }
+
+
+def test_payloads_of_several_values_are_not_json(spark):
+    payloads = [b"1,2", b"1],[2", b'1,"a":2', b'{"country":"x"} y', b'{"country":"x"}{}', b'{"country":"x"}]', b'{"country":"x"},',
+                b',{"country":"x"}', b'"a","b"', b'{"country":"x"', b" "]
+    df = spark.createDataFrame([(str(i), bytearray(d)) for i, d in enumerate(payloads)], "message_id string, data binary")
+    lines = [r.line for r in audit_lines(spark, df).collect()]
+    assert lines == [PREFIX + "country=? path=? object_name=? at ?"] * len(payloads)

@@ -37,7 +37,7 @@ def duplicate_json_keys_last_wins(spark: SparkSession) -> Iterator[None]:
 
 
 def _python_text(field: Column) -> Column:
-    """How Python's str() prints a JSON scalar held in a variant."""
+    """How Python's str() prints a JSON scalar held in a variant; ``?`` for none."""
     kind = F.schema_of_variant(field)
     as_double = F.try_variant_get(field, "$", "double")
     whole = as_double == F.floor(as_double)
@@ -53,39 +53,41 @@ def _python_text(field: Column) -> Column:
               .when(F.abs(as_double) < 1e-3, small)
               .when(java.contains("E"), F.rtrim(as_double.cast("decimal(38,18)").cast("string"), F.lit("0")))
               .otherwise(java))
-    return (F.when(F.is_variant_null(field), F.lit("None"))
+    text = (F.when(kind == "STRING", F.try_variant_get(field, "$", "string"))
+            .when(F.is_variant_null(field), F.lit("None"))
             .when(kind == "BOOLEAN",
                   F.when(F.try_variant_get(field, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
             .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(field, "$", "string"))
             .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), number)
             .otherwise(F.try_variant_get(field, "$", "string")))
-
-
-def _field_text(doc: Column, name: str) -> Column:
-    field = F.try_variant_get(doc, f"$.{name}", "variant")
-    return F.when(field.isNull(), F.lit("?")).otherwise(F.coalesce(_python_text(field), F.lit("?")))
-
-
-def audit_line_expr(data: Column) -> tuple[Column, Column]:
-    """(line, keep): the rendered audit line and whether the payload yields one."""
-    text = data.cast("string")
-    # The parser stops at the end of the first value; inside brackets, anything after it is an error.
-    complete = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-                & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    doc = F.when(F.is_valid_utf8(text) & complete, F.try_parse_json(text))
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
-    values = [F.when(doc.isNull(), F.lit("?")).otherwise(_field_text(doc, f)) for f in FIELDS]
-    line = rtrim_ws(F.concat(
-        F.lit("Forbidden request from country="), values[0], F.lit(" path="), values[1],
-        F.lit(" object_name="), values[2], F.lit(" at "), values[3]))
-    keep = doc.isNull() | is_object
-    return line, keep
+    return F.coalesce(text, F.lit("?"))
+
+
+def render_audit_lines(messages: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and ``line`` of each message whose ``data`` yields a line.
+
+    A JSON parser stops at the end of the first value.  So the payload is parsed
+    in a list, before its own hash: only if that comes second was all of the
+    payload one value.  Each step is a column of its own, so nothing is parsed
+    twice, and the lines are exploded rather than filtered, because a filter
+    would be moved before the parsing and repeat it.
+    """
+    text = F.col("data").cast("string")
+    mark = F.md5("data")
+    parsed = messages.select(*keep, F.when(F.is_valid_utf8(text), mark).alias("_mark"), F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))).alias("_list"))
+    docs = parsed.select(*keep, F.when(F.try_variant_get("_list", "$[1]", "string") == F.col("_mark"),
+                                       F.try_variant_get("_list", "$[0]", "variant")).alias("_doc"))
+    fields = F.array(*[F.try_variant_get("_doc", f"$.{name}", "variant") for name in FIELDS])
+    values = docs.select(*keep, F.when(F.col("_doc").isNull() | F.schema_of_variant("_doc").startswith("OBJECT"),
+                                       F.transform(fields, _python_text)).alias("_values"))
+    value = F.col("_values")
+    line = rtrim_ws(F.concat(F.lit("Forbidden request from country="), value[0], F.lit(" path="), value[1],
+                             F.lit(" object_name="), value[2], F.lit(" at "), value[3]))
+    return values.select(*keep, F.explode(F.when(value.isNotNull(), F.array(line))).alias("line"))
 
 
 def audit_lines(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """``(message_id, line)``: one line per distinct message that yields one."""
     with duplicate_json_keys_last_wins(spark):
-        distinct = messages.select("message_id", "data").distinct()
-        line, keep = audit_line_expr(F.col("data"))
-        return distinct.select("message_id", line.alias("line"), keep.alias("_keep")) \
-            .where(F.col("_keep")).drop("_keep")
+        return render_audit_lines(messages.select("message_id", "data").distinct(), "message_id")
