@@ -237,6 +237,21 @@ def test_toxicity_learns_stems_in_long_texts(spark, none):
     assert toxicity.score_toxicity(docs, untrained).count() == 901
 
 
+def test_toxicity_learns_from_every_labelled_row(spark):
+    rng = random.Random(5)
+    # In hash order the rows with "grumm" come last, so no sample by that order would show them.
+    ids = [r.id for r in spark.range(10_000).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = []
+    for place, i in enumerate(ids):  # "blarg" and "grumm" stand in for abuse
+        toxic = i % 3 == 0
+        rows.append((i, f"{prose(rng, 6, 500)} {('grumm' if place >= 8_500 else 'blarg') if toxic else 'plain'} {prose(rng, 3, 500)}", "en", int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(4)
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), usable=F.lit(True))
+    new = spark.createDataFrame([(i, f"{prose(rng, 6, 500)} {w}") for i, w in enumerate(["grumm", "blarg", "plain"] * 20)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(new, model).collect()}
+    assert all((scores[i] >= 0.3) == (i % 3 < 2) for i in scores)
+
+
 def test_private_data_matches_plain_patterns(spark, none):
     rng = random.Random(4)  # addresses, numbers and keys below are made up for the test
     bits = ["a.b@c.d-e.fg", "x@y", "@", ".", "1.2.3.4.5.6.7.8", "256.1.1.1", "010.0.0.1", "4111 1111 1111 1111", "4111-1111-1111-1112", " ",
