@@ -67,6 +67,13 @@ def test_components_follow_long_paths(spark):
     assert got == {i: 0 if i <= 20 else 21 for i in range(41)} | {100: 50, 50: 50}
 
 
+def test_components_keep_size_estimates_small(spark):
+    links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(links)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000  # 201 short rows
+    assert found.where("root = 0").count() == found.count() == 201
+
+
 def test_exact_copies(spark, docs, texts, none):
     groups = {}
     for i, t in texts.items():
