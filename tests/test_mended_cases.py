@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,23 @@ def test_five_rows_with_five_addresses_train_a_tree(spark):
     assert {r.predicted_income for r in predict_income(model, unseen).collect()} <= {"low", "high"}
 
 
+def test_branches_grown_in_tasks_equal_those_of_one_deep_tree(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = []
+    for i in range(1_500):
+        file, age, time = draw.randrange(400), draw.randrange(18, 80), draw.choice(["night", "morning", "evening"])
+        income = ["low", "middle", "high"][(file * 7 + age // 9 + len(time)) % 3 if draw.random() < 0.9 else 0]
+        rows.append((i, f"10.0.0.{i % 90}", "iran", "male", age, i % 7 == 0, time, f"{file}.html", income))
+    table = spark.createDataFrame(rows, "id long, client_ip string, country string, gender string, age int, is_banned boolean,"
+                                        " time_of_day string, requested_file string, income string")
+    trees = []
+    for upper in (2, 20):  # 20: all levels over all rows at once
+        monkeypatch.setattr("trafficlens.operators.models.UPPER_DEPTH", upper)
+        trees.append(fit_income_tree(table).tree.stages[-2])
+    assert trees[0].depth > 5 and trees[0].getMaxDepth() == 20
+    assert trees[0].toDebugString.split("\n")[1:] == trees[1].toDebugString.split("\n")[1:]
+
+
 def test_quotas_of_twenty_billion_rows_are_exact(spark, monkeypatch):
     counts = spark.createDataFrame([("a", 13_333_333_333), ("b", 6_666_666_668)], "label string, cnt long")
     monkeypatch.setattr("trafficlens.operators.models.class_counts", lambda *_: counts)
